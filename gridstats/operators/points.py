@@ -8,7 +8,7 @@ string functions, so both steps run in generated code on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import epoch_micros, period_start, year_start
@@ -161,3 +161,94 @@ def line_protocol(points: DataFrame) -> DataFrame:
         ).alias("line"),
     )
     return out.where(F.col("_n_fields") > 0).drop("_n_fields")
+
+
+# ---------------------------------------------------------------- stored points
+
+
+def tag_set(tags: Column) -> Column:
+    """The tags as ``key=value`` pairs sorted by key and joined with ','; empty without tags."""
+    entries = F.array_sort(F.map_entries(tags))
+    return F.array_join(F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), e["value"])), ",")
+
+
+def dedupe_points(parsed: DataFrame) -> DataFrame:
+    """The store's overwrite rule: per series, time and field the value written last wins.
+
+    ``parsed`` is the output of :func:`gridstats.sources.points.parse_point_lines`.
+    Keeps the series' tag map next to ``tag_set``. ``max_by`` is a partial
+    aggregate, so rewrites of one point are reduced inside each task first.
+    """
+    order = F.struct("batch_id", "line_no")
+    return parsed.withColumn("tag_set", tag_set(F.col("tags"))).groupBy("measurement", "tag_set", "time", "field").agg(
+        F.max_by("value", order).alias("value"),
+        F.count(F.lit(1)).alias("written"),
+        F.max_by("tags", order).alias("tags"),
+    )
+
+
+def points_series(deduped: DataFrame) -> DataFrame:
+    """Per measurement and tag set: points, values, field names and time range.
+
+    Field names are gathered per point first, so the series-level set only
+    combines the few distinct field combinations of the series.
+    """
+    per_point = deduped.groupBy("measurement", "tag_set", "time").agg(
+        F.count(F.lit(1)).alias("values"), F.array_sort(F.collect_set("field")).alias("fields")
+    )
+    return per_point.groupBy("measurement", "tag_set").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.sum("values").alias("values"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("fields")))).alias("fields"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+    )
+
+
+def tag(key: str, tags: str = "tags") -> Column:
+    """Value of one tag, NULL when the point lacks it."""
+    return F.try_element_at(F.col(tags), F.lit(key))
+
+
+def _bool_tag(tags: Column, key: str) -> Column:
+    v = F.try_element_at(tags, F.lit(key))
+    return F.when(v == "True", F.lit(True)).when(v == "False", F.lit(False))
+
+
+def points_to_runs(deduped: DataFrame, measurements=("t_q1", "t_q2")) -> DataFrame:
+    """Timing points back into one row per run with tag and field columns."""
+    runs = deduped.where(F.col("measurement").isin(*measurements))
+    per_run = runs.groupBy("measurement", "tag_set", "time").agg(
+        F.first("tags").alias("tags"),
+        *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in TIMING_FIELDS],
+    )
+    return per_run.select(
+        "measurement",
+        "tag_set",
+        "time",
+        tag("mode").alias("mode"),
+        tag("api").alias("api"),
+        tag("format").alias("format"),
+        _bool_tag(F.col("tags"), "cache").alias("cached"),
+        _bool_tag(F.col("tags"), "coalesce").alias("coalesced"),
+        tag("custom").alias("custom"),
+        *TIMING_FIELDS,
+    )
+
+
+def report_api_from_points(deduped: DataFrame, start=None, stop=None) -> DataFrame:
+    """The API comparison report over stored ``query_duration`` points instead of the run table."""
+    d = deduped.where((F.col("field") == "query_duration") & F.col("measurement").isin("t_q1", "t_q2"))
+    cond = ((tag("format") == "csv") | (tag("api") == "baseline")) & ~F.coalesce(tag("cache") == "True", F.lit(False))
+    cond = F.coalesce(cond & (tag("custom") == "country"), F.lit(False))
+    if start is not None:
+        cond = cond & (F.col("time") >= F.lit(start).cast("timestamp_ntz"))
+    if stop is not None:
+        cond = cond & (F.col("time") < F.lit(stop).cast("timestamp_ntz"))
+    agg = d.where(cond).groupBy("measurement", tag("api").alias("api"), F.year("time").alias("year")).agg(
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"), F.count(F.lit(1)).alias("count")
+    )
+    w = Window.partitionBy("measurement", "year").orderBy(F.col("mean").asc(), F.col("api").asc_nulls_first())
+    return agg.select(
+        "measurement", "api", "year", "mean", "stddev", "count", F.row_number().over(w).cast("int").alias("position")
+    )

@@ -56,23 +56,23 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
         F.split(_protect(F.col("line")), " ").alias("parts"),
         F.col("line").alias("_line"),
     ).where((F.length("_line") > 0) & ~F.col("_line").startswith("#"))
-    head = F.split(F.col("parts")[0], ",")
+    head = F.split(F.get(F.col("parts"), 0), ",")
     p = p.where(F.size("parts") == 3).select(
         "batch_id",
         "line_no",
-        head[0].alias("m"),
+        F.get(head, 0).alias("m"),
         F.transform(F.slice(head, 2, F.greatest(F.size(head) - 1, F.lit(0))), lambda t: F.split(t, "=")).alias("tag_kv"),
-        F.transform(F.split(F.col("parts")[1], ","), lambda t: F.split(t, "=")).alias("field_kv"),
-        F.col("parts")[2].alias("t"),
+        F.transform(F.split(F.get(F.col("parts"), 1), ","), lambda t: F.split(t, "=")).alias("field_kv"),
+        F.get(F.col("parts"), 2).alias("t"),
     )
     p = p.withColumn(
-        "field_vals", F.transform("field_kv", lambda kv: F.struct(kv[0].alias("k"), _number(F.get(kv, 1)).alias("v")))
+        "field_vals", F.transform("field_kv", lambda kv: F.struct(F.get(kv, 0).alias("k"), _number(F.get(kv, 1)).alias("v")))
     )
-    tags_ok = F.forall("tag_kv", lambda kv: (F.size(kv) == 2) & (F.length(kv[0]) > 0))
-    fields_ok = F.forall("field_kv", lambda kv: (F.size(kv) == 2) & (F.length(kv[0]) > 0)) & F.forall(
+    tags_ok = F.forall("tag_kv", lambda kv: (F.size(kv) == 2) & (F.length(F.get(kv, 0)) > 0))
+    fields_ok = F.forall("field_kv", lambda kv: (F.size(kv) == 2) & (F.length(F.get(kv, 0)) > 0)) & F.forall(
         "field_vals", lambda s: s["v"].isNotNull()
     )
-    keys = F.transform("tag_kv", lambda kv: kv[0])
+    keys = F.transform("tag_kv", lambda kv: F.get(kv, 0))
     ok = (
         (F.length("m") > 0)
         & tags_ok
@@ -82,7 +82,7 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
     )
     good = p.where(ok)
     tag_map = F.map_from_arrays(
-        F.transform("tag_kv", lambda kv: _restore(kv[0])), F.transform("tag_kv", lambda kv: _restore(kv[1]))
+        F.transform("tag_kv", lambda kv: _restore(F.get(kv, 0))), F.transform("tag_kv", lambda kv: _restore(F.get(kv, 1)))
     )
     micros = F.floor(F.col("t").cast("decimal(20,0)") / F.lit(1000)).cast("bigint")
     exploded = good.select(
@@ -131,3 +131,26 @@ def send_lines(lines: DataFrame, sender: Callable[[list[str]], None], batch_size
             sender(batch)
 
     lines.select("line").foreachPartition(deliver)
+
+
+class FolderSink:
+    """A line sink that writes each batch to a shared folder, one file per batch.
+
+    Files are named by a hash of their content, so a batch sent again after a
+    task retry overwrites its own earlier copy instead of adding a duplicate.
+    The folder must be visible to every executor (a shared mount).
+    """
+
+    def __init__(self, folder: str) -> None:
+        self.folder = folder
+
+    def __call__(self, batch: list[str]) -> None:
+        import hashlib
+        import os
+
+        body = "\n".join(batch) + "\n"
+        name = hashlib.sha1(body.encode("utf-8")).hexdigest() + ".lp"
+        tmp = os.path.join(self.folder, f".{name}.tmp")
+        with open(tmp, "w", encoding="utf-8") as fh:
+            fh.write(body)
+        os.replace(tmp, os.path.join(self.folder, name))
