@@ -23,8 +23,9 @@ _UNQUOTED = r'(?:[^,"][^,]*)?'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
 #: A line of exactly eleven fields.
 ELEVEN_FIELDS = f"^{_FIELD}(?:,{_FIELD}){{{N_FIELDS - 1}}}$"
-#: Extracts every field; each match starts at the line start or at a separator.
-_FIELD_EXTRACT = f"(?:^|,)({_QUOTED}|{_UNQUOTED})"
+#: A comma followed by an odd number of quotes, i.e. a comma inside a quoted field.
+_QUOTED_COMMA = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
+_COMMA_MARK = "\u0002"
 
 #: The two accepted time forms: 'yyyy-MM-dd HH:mm:ss' and 'yyyy-MM-ddTHH:mm:ss.SSSZ'.
 TIME_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -34,7 +35,8 @@ TIME_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 MISSING_MEASURES = ("", "n/a")
 
-BOM = "﻿"
+#: Byte-order mark that may precede the first line of a file.
+BOM = "\ufeff"
 
 
 def trimmed(line: ColumnOrName) -> Column:
@@ -63,16 +65,29 @@ def has_eleven_fields(clean: ColumnOrName) -> Column:
 
 
 def csv_fields(clean: ColumnOrName) -> Column:
-    """The fields of a line as an array, with quotes removed and ``""`` unescaped."""
-    raw = F.regexp_extract_all(without_bom(clean), F.lit(_FIELD_EXTRACT), 1)
-    return F.transform(raw, unquote)
+    """The raw fields of a line as an array, split at commas outside quotes.
+
+    Commas inside a quoted field are first replaced by a placeholder (a comma
+    is inside quotes when an odd number of quotes follows it), so a plain
+    ``split`` cuts at separators only. Use :func:`field` to read one element.
+    Only built-in expressions are involved, so this stays in generated code.
+    """
+    body = without_bom(clean)
+    masked = F.when(body.contains('"'), F.regexp_replace(body, _QUOTED_COMMA, _COMMA_MARK)).otherwise(body)
+    return F.split(masked, ",")
+
+
+def field(fields: ColumnOrName, i: int) -> Column:
+    """Field ``i`` (0-based) of :func:`csv_fields`, unquoted, with ``""`` unescaped."""
+    raw = F.replace(F.get(col(fields), F.lit(i)), F.lit(_COMMA_MARK), F.lit(","))
+    return unquote(raw)
 
 
-def unquote(field: Column) -> Column:
+def unquote(value: Column) -> Column:
     """Remove the surrounding quotes of a quoted field."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = value.startswith('"') & value.endswith('"') & (F.length(value) >= 2)
+    inner = F.regexp_extract(value, r'^"(.*)"$', 1)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(value)
 
 
 def parse_time(text: ColumnOrName) -> Column:

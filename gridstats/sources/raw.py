@@ -31,36 +31,52 @@ def hourly_files(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").contains("hourly"))
 
 
-def _field(i: int) -> Column:
-    return F.get(F.col("fields"), F.lit(i))
+def _f(i: int) -> Column:
+    return F.col(f"f{i}")
 
 
 def classify(lines: DataFrame) -> DataFrame:
     """Classify every line.
 
-    Adds ``clean`` (trimmed text), ``skipped``, ``fields`` (the CSV fields,
-    when there are exactly eleven) and ``reason`` (NULL for valid lines and
-    for skipped ones).
+    Returns the input columns plus ``clean`` (trimmed text), ``skipped``, the
+    eleven unquoted fields ``f0`` to ``f10`` (NULL unless the line has exactly
+    eleven fields) and ``reason`` (NULL for valid and for skipped lines).
+
+    The work is laid out as successive projections that each compute a value
+    once and hand it on as a column, so the optimizer has no reason to repeat
+    the splitting for every field that is read.
     """
-    clean = L.trimmed("line")
-    step = lines.withColumn("clean", clean).withColumn("skipped", L.is_skipped("clean"))
-    eleven = L.has_eleven_fields("clean")
-    step = step.withColumn("fields", F.when(~F.col("skipped") & eleven, L.csv_fields("clean")))
+    step = lines.withColumn("clean", L.trimmed("line"))
+    step = step.withColumn("skipped", L.is_skipped("clean")).withColumn("eleven", L.has_eleven_fields("clean"))
+    step = step.withColumn("fields", F.when(~F.col("skipped") & F.col("eleven"), L.csv_fields("clean")))
+    step = step.select(*lines.columns, "clean", "skipped", *[L.field("fields", i).alias(f"f{i}") for i in range(L.N_FIELDS)])
+    step = step.withColumn("ts", L.parse_time(_f(0)))
     measures_ok = F.lit(True)
     for pos in _MEASURE_POSITIONS.values():
-        measures_ok = measures_ok & L.measure_ok(_field(pos))
+        measures_ok = measures_ok & L.measure_ok(_f(pos))
     reason = (
         F.when(F.col("skipped"), F.lit(None).cast("string"))
-        .when(F.col("fields").isNull(), F.lit("field_count"))
-        .when(L.parse_time(_field(0)).isNull(), F.lit("bad_time"))
+        .when(_f(0).isNull(), F.lit("field_count"))
+        .when(F.col("ts").isNull(), F.lit("bad_time"))
         .when(~measures_ok, F.lit("bad_number"))
-        .when(~L.flag_ok(_field(9)), F.lit("bad_flag"))
+        .when(~L.flag_ok(_f(9)), F.lit("bad_flag"))
     )
     return step.withColumn("reason", reason)
 
 
-def _valid(classified: DataFrame) -> DataFrame:
-    return classified.where(~F.col("skipped") & F.col("reason").isNull())
+def _keep(df: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, projected to ``cols``.
+
+    Written as ``explode(when(cond, array(struct(...))))``, which yields no
+    row when the condition fails; unlike a filter, it is not pushed below
+    the projections that compute the columns, so those run once per line.
+    """
+    row = F.struct(*cols)
+    return df.select(F.explode(F.when(cond, F.array(row))).alias("_r")).select("_r.*")
+
+
+def _valid(classified: DataFrame) -> Column:
+    return ~F.col("skipped") & F.col("reason").isNull()
 
 
 def parse_readings(lines: DataFrame) -> DataFrame:
@@ -69,21 +85,22 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     Empty text fields become NULL, 'n/a' and empty measures NULL, and
     ``source_file`` is the name of the file the line came from.
     """
-    valid = _valid(classify(hourly_files(lines)))
+    c = classify(hourly_files(lines))
     cols = {
-        "ts": L.parse_time(_field(0)),
-        "is_estimated": L.flag_value(_field(9)),
+        "ts": F.col("ts"),
+        "is_estimated": L.flag_value(_f(9)),
         "source_file": F.col("file_name"),
     }
-    cols.update({name: L.measure_value(_field(pos)) for name, pos in _MEASURE_POSITIONS.items()})
-    cols.update({name: L.empty_to_null(_field(pos)) for name, pos in _TEXT_POSITIONS.items()})
-    return valid.select(*[cols[c].alias(c) for c in READING_COLUMNS])
+    cols.update({name: L.measure_value(_f(pos)) for name, pos in _MEASURE_POSITIONS.items()})
+    cols.update({name: L.empty_to_null(_f(pos)) for name, pos in _TEXT_POSITIONS.items()})
+    return _keep(c, _valid(c), [cols[name].alias(name) for name in READING_COLUMNS])
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Invalid data lines of hourly files with the first reason they fail and their original text."""
-    bad = classify(hourly_files(lines)).where(~F.col("skipped") & F.col("reason").isNotNull())
-    return bad.select("file_name", "line_no", "reason", "line")
+    c = classify(hourly_files(lines))
+    bad = ~F.col("skipped") & F.col("reason").isNotNull()
+    return _keep(c, bad, [F.col("file_name"), F.col("line_no"), F.col("reason"), F.col("line")])
 
 
 def parse_line_fields(lines: DataFrame) -> DataFrame:
@@ -91,16 +108,17 @@ def parse_line_fields(lines: DataFrame) -> DataFrame:
 
     Covers the valid data lines of hourly files; fields are taken as written.
     """
-    valid = _valid(classify(hourly_files(lines)))
-    return valid.select(
-        "file_name",
-        "line_no",
-        _field(1).alias("country"),
-        F.substring(_field(0), 1, 4).alias("year"),
-        F.substring(_field(0), 6, 2).alias("month"),
-        L.measure_value(_field(4)).alias("carbon_direct"),
-        L.measure_value(_field(6)).alias("cfe_pct"),
-    )
+    c = classify(hourly_files(lines))
+    cols = [
+        F.col("file_name"),
+        F.col("line_no"),
+        _f(1).alias("country"),
+        F.substring(_f(0), 1, 4).alias("year"),
+        F.substring(_f(0), 6, 2).alias("month"),
+        L.measure_value(_f(4)).alias("carbon_direct"),
+        L.measure_value(_f(6)).alias("cfe_pct"),
+    ]
+    return _keep(c, _valid(c), cols)
 
 
 def file_inventory(lines: DataFrame) -> DataFrame:
