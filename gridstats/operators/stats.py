@@ -74,15 +74,17 @@ def monthly_aggregate(readings: DataFrame, keys: list[str] | tuple[str, ...] = (
     )
 
 
-def monthly_means(readings: DataFrame, country: str = "Italy") -> DataFrame:
+def monthly_means(readings: DataFrame, country: str = "Italy", ordered: bool = True) -> DataFrame:
     """Monthly mean carbon intensity and CFE of one country, ordered by month.
 
     The country filter compares the stored text exactly and is pushed down to
     the scan, so only that country's row groups are read when the data is
-    sorted or partitioned by country.
+    sorted or partitioned by country. Rankings pass ``ordered=False``: they
+    sort by their own keys, and a date sort would only add a shuffle.
     """
     one = readings.where(F.col("country") == F.lit(country))
-    return monthly_aggregate(one).select("date", "carbon_intensity", "cfe").orderBy("date")
+    monthly = monthly_aggregate(one).select("date", "carbon_intensity", "cfe")
+    return monthly.orderBy("date") if ordered else monthly
 
 
 def monthly_means_by_country(readings: DataFrame) -> DataFrame:

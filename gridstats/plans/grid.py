@@ -139,7 +139,7 @@ def _ranking(name: str, measure: str, descending: bool):
     def job(
         spark: SparkSession, tables_dir: str, country: str = "Italy", k: int = 5, out_dir: str | None = None
     ) -> DataFrame:
-        monthly = S.monthly_means(readings_table(spark, tables_dir), country)
+        monthly = S.monthly_means(readings_table(spark, tables_dir), country, ordered=False)
         result = R.top_k(monthly, measure, k, descending)
         _save_monthly(result, f"{output_dir(spark, name, out_dir)}/{name}")
         return result
@@ -157,11 +157,11 @@ cfe_bottom = _ranking("by_cfe_bottom", "cfe", False)
 
 
 def rank_periods(spark: SparkSession, tables_dir: str, country: str = "Italy", measure: str = "carbon_intensity") -> DataFrame:
-    return R.rank_periods(S.monthly_means(readings_table(spark, tables_dir), country), measure)
+    return R.rank_periods(S.monthly_means(readings_table(spark, tables_dir), country, ordered=False), measure)
 
 
 def rank_position_filter(spark: SparkSession, tables_dir: str, country: str = "Italy", k: int = 5) -> DataFrame:
-    return R.rank_position_filter(S.monthly_means(readings_table(spark, tables_dir), country), k)
+    return R.rank_position_filter(S.monthly_means(readings_table(spark, tables_dir), country, ordered=False), k)
 
 
 def monthly_rankings_by_country(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -189,7 +189,7 @@ def monthly_result_set(
     """
     out = output_dir(spark, "monthly_result_set", out_dir)
     clock = RunClock()
-    monthly = S.monthly_means(_readings(spark, tables_dir, readings_path, fmt), country)
+    monthly = S.monthly_means(_readings(spark, tables_dir, readings_path, fmt), country, ordered=False)
     if cache:
         monthly = monthly.persist()
     try:
@@ -212,7 +212,7 @@ def monthly_result_set(
 
 def monthly_points(spark: SparkSession, tables_dir: str, country: str = "Italy", out_dir: str | None = None) -> DataFrame:
     """``query_2`` points of one country's monthly means, sent to the line-protocol sink."""
-    pts = P.monthly_points(S.monthly_means(readings_table(spark, tables_dir), country))
+    pts = P.monthly_points(S.monthly_means(readings_table(spark, tables_dir), country, ordered=False))
     write_lines_text(P.line_protocol(pts), f"{output_dir(spark, 'monthly_points', out_dir)}/points")
     return pts
 
