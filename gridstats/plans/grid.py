@@ -71,6 +71,16 @@ def yearly_stats_sql(spark: SparkSession, tables_dir: str, view: str = READINGS_
     return spark.sql(load_sql("gridstats.plans", "yearly_stats_view").format(view=view))
 
 
+def monthly_means_sql(
+    spark: SparkSession, tables_dir: str, country: str = "Italy", view: str = READINGS_VIEW, base: str = "monthly_base"
+) -> DataFrame:
+    """The monthly means of one country in SQL form: a registered view of the aggregate, read in date order."""
+    readings_table(spark, tables_dir).createOrReplaceTempView(view)
+    literal = "'" + country.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(load_sql("gridstats.plans", "monthly_means_view").format(view=view, base=base, country=literal))
+    return spark.sql(f"SELECT date, carbon_intensity, cfe FROM {base} ORDER BY date")
+
+
 def yearly_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """``query_1`` points of the yearly report, sent to the line-protocol sink."""
     pts = P.yearly_points(S.yearly_stats(readings_table(spark, tables_dir)))

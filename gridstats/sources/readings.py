@@ -91,3 +91,33 @@ def write_csv(df: DataFrame, path: str, header_names: list[str] | None = None, s
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").option("header", "true").csv(path)
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Stack any number of frames by column name, keeping duplicate rows."""
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def read_raw_csv_files(spark: SparkSession, folder: str, name_filter: str = "*hourly*") -> DataFrame:
+    """Read delivered CSV files straight from a folder, one typed reading per data line.
+
+    Files are picked by ``name_filter`` (a glob on the file name), each
+    file's header line is dropped, and ``source_file`` is the name of the
+    file a row came from. Lines Spark's CSV reader cannot type get NULL
+    fields; use :func:`gridstats.sources.raw.parse_readings` on a line table
+    when invalid lines must be quarantined instead.
+    """
+    df = (
+        spark.read.schema(READINGS)
+        .option("header", "true")
+        .option("pathGlobFilter", name_filter)
+        .option("recursiveFileLookup", "true")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(folder)
+    )
+    return df.select(*[F.col(f.name) for f in READINGS.fields], F.col("_metadata.file_name").alias("source_file"))

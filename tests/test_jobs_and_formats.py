@@ -139,3 +139,25 @@ def test_upsert_latest_readings(spark, data_root, tmp_out):
         assert r.source_file.split("/")[1] == latest[(r.zone_id, r.ts)]
     again = grid.upsert_latest_readings(spark, tables, out_dir=tmp_out)
     assert _rows(again) == sorted((tuple(r) for r in rows), key=_key)
+
+
+def test_monthly_means_sql_form_equals_dataframe_form(spark, data_root):
+    tables = f"{data_root}/odd"
+    assert grid.monthly_means_sql(spark, tables).collect() == grid.monthly_means(spark, tables, out_dir=None).collect()
+    assert grid.monthly_means_sql(spark, tables, country="It'aly").count() == 0
+
+
+def test_read_raw_csv_files_picks_hourly_files(spark, tmp_path):
+    from gridstats.sources.readings import read_raw_csv_files, union_all
+
+    # Made-up delivered files: one hourly file with a header and a quoted comma, one daily file to ignore.
+    (tmp_path / "IT-1_2021_hourly.csv").write_text(
+        "Datetime (UTC),Country\n2021-01-01 00:00:00,Italy,Z,IT-1,1.5,2,3,4,\"a,b\",true,M\n", encoding="utf-8"
+    )
+    (tmp_path / "IT-1_2021_daily.csv").write_text("h\n2021-01-01 00:00:00,Italy,Z,IT-1,9,9,9,9,s,false,\n", encoding="utf-8")
+    rows = read_raw_csv_files(spark, str(tmp_path)).collect()
+    assert [(r.country, r.carbon_direct, r.data_source, r.source_file) for r in rows] == [
+        ("Italy", 1.5, "a,b", "IT-1_2021_hourly.csv")
+    ]
+    df = read_raw_csv_files(spark, str(tmp_path))
+    assert union_all([df, df, df]).count() == 3
