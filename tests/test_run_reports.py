@@ -96,3 +96,38 @@ def test_sigma_clipping_matches_brute_force(spark, data_root):
         else:
             assert r["stddev"] is None
     assert saw_removal
+
+
+def test_run_report_with_custom_arguments(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from gridstats.operators.reports import ReportSpec
+
+    tables = f"{data_root}/odd"
+    spec = ReportSpec(F.col("mode") == "local", ("api", "format"), ("api",), "format", field="fs_duration")
+    got = runs.run_report(spark, tables, spec=spec, start="2025-07-01", out_dir=str(tmp_path))
+    sql = f"""
+        WITH g AS (
+            SELECT measurement, api, format, CAST(year(ts) AS INTEGER) AS year, avg(fs_duration) AS mean,
+                   stddev_samp(fs_duration) AS stddev, count(fs_duration) AS count
+            FROM (SELECT DISTINCT * FROM read_parquet('{tables}/run_timings.parquet')) AS t
+            WHERE mode = 'local' AND ts >= TIMESTAMP '2025-07-01'
+            GROUP BY ALL HAVING count(fs_duration) > 0
+        )
+        SELECT *, CAST(row_number() OVER (PARTITION BY measurement, api, year
+                                          ORDER BY mean, format NULLS FIRST) AS INTEGER) AS position
+        FROM g
+    """
+    assert_same_rows(got, tables, sql)
+
+
+def test_rankings_with_k_beyond_the_months(spark, data_root):
+    from gridstats.plans import grid
+
+    tables = f"{data_root}/sf0.001"
+    months = grid.monthly_means(spark, tables).count()
+    for job in (grid.carbon_top, grid.cfe_bottom):
+        assert job(spark, tables, k=months + 10).count() <= months
+    cfe = grid.rank_periods(spark, tables, measure="cfe").collect()
+    assert [r.position for r in cfe] == list(range(1, len(cfe) + 1))
+    assert all(a.cfe >= b.cfe for a, b in zip(sorted(cfe, key=lambda r: r.position), sorted(cfe, key=lambda r: r.position)[1:]))
