@@ -62,7 +62,10 @@ class PieceEncoder(dict):
         return ids
 
     def merged(self, token: str) -> bytes:
-        written = token.encode().decode("latin-1").translate(self.letters)
+        if token.isascii():
+            written = token.replace(" ", self.letters[32])
+        else:
+            written = token.encode().decode("latin-1").translate(self.letters)
         return struct.pack(f"<{len(ids)}I", *ids) if (ids := [t.id for t in self.model.tokenize(written)]) else b""
 
     def whole(self, text: str) -> bytes:
