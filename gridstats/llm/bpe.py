@@ -74,6 +74,12 @@ def _strings(column: pa.Array):
             yield x or ""
 
 
+def _id_lists(column: pa.Array):
+    """The lists of a column, a few at a time: as Python objects ids take ten times their size."""
+    for at in range(0, len(column), 100):
+        yield from column.slice(at, 100).to_pylist()
+
+
 def _encoder(vocabulary: Vocabulary):
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode_texts(text: pa.Array) -> pa.Array:
@@ -90,7 +96,7 @@ def decoder(vocabulary: Vocabulary):
     @F.arrow_udf(BinaryType())
     def decode_ids(ids: pa.Array) -> pa.Array:
         pieces, _ = vocabulary.texts()
-        return pa.array([b"".join([pieces[i] for i in row or ()]) for row in ids.to_pylist()], pa.binary())
+        return pa.array([b"".join([pieces[i] for i in row or ()]) for row in _id_lists(ids)], pa.binary())
 
     return decode_ids
 
@@ -153,10 +159,9 @@ def _digester(vocabulary: Vocabulary):
     def digest(ids: pa.Array) -> pa.Array:
         pieces, numbers = vocabulary.texts()
         out = []
-        for at in range(0, len(ids), 1000):
-            for row in ids.slice(at, 1000).to_pylist():
-                listed = hashlib.sha256(",".join([numbers[i] for i in row]).encode()).hexdigest()
-                out.append((len(row), listed, hashlib.sha256(b"".join([pieces[i] for i in row])).hexdigest()))
+        for row in _id_lists(ids):
+            listed = hashlib.sha256(",".join([numbers[i] for i in row]).encode()).hexdigest()
+            out.append((len(row), listed, hashlib.sha256(b"".join([pieces[i] for i in row])).hexdigest()))
         counts, listed, decoded = zip(*out) if out else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(listed, pa.string()), pa.array(decoded, pa.string())], DIGEST.names)
 
