@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ._common import fresh, raw_texts, scratch, slices, store, table
+from ._common import free_shuffles, fresh, raw_texts, scratch, slices, store, table
 from .graph import components
 
 #: With groups of 3 minima and 12 groups on each side, a pair of similarity 0.8 is missed once in about 2,700 times.
@@ -23,7 +23,7 @@ GROUP_MINIMA = 3
 PERCENT = 80
 #: Bytes kept of each shingle's hash for the confirmation.
 SHINGLE_BYTES = 5
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 SETS = "doc_id long, n_shingles long, same long, same2 long, first array<long>, second array<int>, shingles binary"
 
@@ -136,11 +136,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT, key
     keys = keyed.withColumn("hub", hub).withColumn("n", F.count("*").over(in_key)).where("n > 1")
     keys = store(keys.select(F.xxhash64("i", "u", "j", "v").alias("key"), "node", "n_shingles", "hub", "i", "j"), folder, "keys")
 
+    free_shuffles(docs.sparkSession)
     near = keys.where("node <> hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
     links = store(_confirmed(near, sets, percent), folder, "links")
+    free_shuffles(docs.sparkSession)
     roots = components(links, folder, "parts")
 
-    late = _across(keys, roots, nodes.select("doc_id", "first", "second"), percent)
+    late = _across(keys, roots, nodes.select("doc_id", "first", "second"), sets, percent, folder)
     more = store(_confirmed(late, sets, percent), folder, "more-links")
     every = components(links.unionByName(more), folder, "components") if not more.isEmpty() else roots
 
@@ -149,23 +151,44 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT, key
     return placed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("root", "node")).alias("component_id"))
 
 
-def _across(keys: DataFrame, roots: DataFrame, minima: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a key but are in different components, each once.
+def _own_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(owner, own): how many shingles each of ``nodes`` shares with none of the others."""
+
+    def split(batches):
+        for batch in slices(batches):
+            for node, packed in zip(batch["doc_id"].to_pylist(), batch["shingles"]):
+                codes = np.unique(_numbers(packed.as_py())).view(np.int64)
+                yield pa.record_batch([pa.array(np.full(len(codes), node)), pa.array(codes)], ["node", "code"])
+
+    codes = sets.select("doc_id", "shingles").join(nodes, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(split, "node long, code long")
+    single = codes.groupBy("code").agg(F.min("node").alias("owner"), F.max("node").alias("last")).where("owner = last")
+    return single.groupBy("owner").agg(F.count("*").alias("own"))
+
+
+def _across(keys: DataFrame, roots: DataFrame, minima: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs that share a key, are in different components and can be similar enough, each once.
 
     In every key the component that is largest overall is the main one; only
-    nodes outside it look for partners.
+    nodes outside it look for partners. What a node shares with no other one
+    can't be in an intersection, which rules out most pairs of a group whose
+    members were each edited in other places.
     """
     placed = keys.join(roots.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").drop("of").withColumn("root", F.coalesce("root", "node"))
     sizes = roots.groupBy("root").agg(F.count("*").alias("size")).withColumnRenamed("root", "r")
     sized = placed.join(sizes, F.col("root") == F.col("r"), "left").drop("r").withColumn("size", F.coalesce("size", F.lit(0)))
     mixed = sized.groupBy("key").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    here = placed.join(mixed.select("key", "main"), "key").join(minima, F.col("node") == F.col("doc_id")).drop("doc_id")
-    x, y = here.where("root <> main").alias("x"), here.alias("y")
+    here = store(placed.join(mixed.select("key", "main"), "key"), folder, "mixed-keys")
+    own = store(_own_shingles(sets, here.select("node").distinct()), folder, "own")
+    known = here.join(own, F.col("node") == F.col("owner"), "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+    known = known.where(100 * F.col("common") >= percent * F.col("n_shingles")).drop("owner", "own")
+    known = known.join(minima, F.col("node") == F.col("doc_id")).drop("doc_id")
+    x, y = known.where("root <> main").alias("x"), known.alias("y")
     alike = lambda name: F.array_position(F.zip_with(F.col(f"x.{name}"), F.col(f"y.{name}"), lambda p, q: p == q), F.lit(True)) - 1
-    sizes_fit = (100 * F.least("x.n_shingles", "y.n_shingles")) >= percent * F.greatest("x.n_shingles", "y.n_shingles")
+    most = F.least("x.common", "y.common")
+    able = 100 * most >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - most)
     once = (F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
     # A pair may share many keys; it counts in the first of them.
-    pair = (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & once & sizes_fit & (alike("first") == F.col("x.i")) & (alike("second") == F.col("x.j"))
+    pair = (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & once & able & (alike("first") == F.col("x.i")) & (alike("second") == F.col("x.j"))
     return x.join(y, pair).select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
 
 
