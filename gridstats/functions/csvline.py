@@ -17,19 +17,18 @@ from ._col import ColumnOrName, col
 N_FIELDS = 11
 
 # One CSV field: a quoted field with "" escapes, or an unquoted field that does
-# not start with a quote and holds no comma (it may be empty).
-_QUOTED = r'"(?:[^"]|"")*"'
-_UNQUOTED = r'(?:[^,"][^,]*)?'
+# not start with a quote and holds no comma (it may be empty). The repeats are
+# possessive, so a field of any length is matched without recursion.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_UNQUOTED = r'(?:[^,"][^,]*+)?'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
 #: A line of exactly eleven fields.
 ELEVEN_FIELDS = f"^{_FIELD}(?:,{_FIELD}){{{N_FIELDS - 1}}}$"
-#: A comma followed by an odd number of quotes, i.e. a comma inside a quoted field.
-_QUOTED_COMMA = r',(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
-_COMMA_MARK = "\u0002"
+_EACH_FIELD = "^" + ",".join([f"({_FIELD})"] * N_FIELDS) + "$"
 
 #: The two accepted time forms: 'yyyy-MM-dd HH:mm:ss' and 'yyyy-MM-ddTHH:mm:ss.SSSZ'.
-TIME_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-TIME_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
+TIME_PLAIN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
+TIME_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d\.\d{3}Z$"
 
 #: A measure is empty, 'n/a' or a plain decimal number.
 DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -60,27 +59,26 @@ def is_skipped(clean: ColumnOrName) -> Column:
 
 
 def has_eleven_fields(clean: ColumnOrName) -> Column:
-    """True when the line splits into exactly eleven CSV fields, quotes respected."""
-    return without_bom(clean).rlike(ELEVEN_FIELDS)
+    """True when the line splits into exactly eleven CSV fields and its quotes are balanced."""
+    body = without_bom(clean)
+    quotes = F.length(body) - F.length(F.replace(body, F.lit('"'), F.lit("")))
+    return body.rlike(ELEVEN_FIELDS) & (quotes % 2 == 0)
 
 
 def csv_fields(clean: ColumnOrName) -> Column:
-    """The raw fields of a line as an array, split at commas outside quotes.
+    """The raw fields of a line of eleven, as an array; :func:`field` reads one of them.
 
-    Commas inside a quoted field are first replaced by a placeholder (a comma
-    is inside quotes when an odd number of quotes follows it), so a plain
-    ``split`` cuts at separators only. Use :func:`field` to read one element.
-    Only built-in expressions are involved, so this stays in generated code.
+    Lines without quotes are simply split at their commas. Only built-in
+    expressions are involved, so this stays in generated code.
     """
     body = without_bom(clean)
-    masked = F.when(body.contains('"'), F.regexp_replace(body, _QUOTED_COMMA, _COMMA_MARK)).otherwise(body)
-    return F.split(masked, ",")
+    quoted = F.array(*[F.regexp_extract(body, _EACH_FIELD, i + 1) for i in range(N_FIELDS)])
+    return F.when(body.contains('"'), quoted).otherwise(F.split(body, ","))
 
 
 def field(fields: ColumnOrName, i: int) -> Column:
     """Field ``i`` (0-based) of :func:`csv_fields`, unquoted, with ``""`` unescaped."""
-    raw = F.replace(F.get(col(fields), F.lit(i)), F.lit(_COMMA_MARK), F.lit(","))
-    return unquote(raw)
+    return unquote(F.get(col(fields), F.lit(i)))
 
 
 def unquote(value: Column) -> Column:

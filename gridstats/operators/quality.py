@@ -11,10 +11,12 @@ many times therefore never brings its raw rows to a single task.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ..functions import add_hours, hours_between, hours_in_year, period_label, snapshot_of
-from ..schema import MEASURES, READING_COLUMNS
+from ..schema import MEASURES, READING_COLUMNS, READINGS_WITH_SOURCE
+from ..session import work_dir
 
 #: Range and consistency rules, in report order.
 RULES = ("carbon_negative", "pct_out_of_range", "missing_measure", "method_missing", "zone_country_mismatch")
@@ -93,7 +95,9 @@ def zone_hour_coverage(readings: DataFrame) -> DataFrame:
     Rows are first reduced to one per zone-hour; a zone-year then has at most
     8,784 of them, whatever the number of deliveries.
     """
-    hours = readings.groupBy("zone_id", "ts").agg(F.count(F.lit(1)).alias("n"), F.min("country").alias("country"))
+    # The minimum of a text can't be hash-aggregated, so the rows are first reduced with the country as a key.
+    named = readings.groupBy("zone_id", "ts", "country").agg(F.count(F.lit(1)).alias("n"))
+    hours = named.groupBy("zone_id", "ts").agg(F.sum("n").alias("n"), F.min("country").alias("country"))
     per_year = hours.groupBy("zone_id", F.year("ts").alias("year")).agg(
         F.min("country").alias("year_country"),
         F.sum("n").alias("rows"),
@@ -221,31 +225,35 @@ def merge_latest(target: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_per_zone_hour(both)
 
 
-def snapshots_in(readings: DataFrame) -> list[str]:
-    """The distinct snapshot dates of the readings, ascending (one small aggregate)."""
-    rows = readings.select(snapshot_of("source_file").alias("s")).distinct().orderBy("s").collect()
-    return [r["s"] for r in rows]
+def stored_readings(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The table kept by :func:`merge_snapshots`, with its ``month``; None before the first merge."""
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in READINGS_WITH_SOURCE.fields)
+    try:
+        return spark.read.schema(f"{fields}, month string").parquet(table_root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def merge_snapshots(spark: SparkSession, readings: DataFrame, table_root: str) -> DataFrame:
-    """Apply the readings snapshot by snapshot, ascending, to a stored table.
+    """Merge readings of any number of snapshots into a stored table of one row per zone-hour.
 
-    Every merge writes a new version folder under ``table_root`` (the
-    previous version is read, never overwritten in place) and returns the
-    last version read back. Re-running gives the same table.
+    The table is partitioned by month. Only months that ``readings`` touch are
+    read and replaced; they are put together in the work folder first, as a
+    table can't be read and overwritten at once. Merging the same readings
+    again changes nothing. Returns the table.
     """
-    current: DataFrame | None = None
-    version = 0
-    for snap in snapshots_in(readings):
-        if snap is None:
-            batch = readings.where(snapshot_of("source_file").isNull())
-        else:
-            batch = readings.where(snapshot_of("source_file") == F.lit(snap))
-        merged = merge_latest(current, batch)
-        version += 1
-        path = f"{table_root}/v{version:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return latest_per_zone_hour(readings)
-    return current.select(*READING_COLUMNS)
+    staged = work_dir(spark, "merge")
+    month = period_label("ts").alias("month")
+    latest_per_zone_hour(readings).select("*", month).write.parquet(f"{staged}/new")
+    merged = spark.read.parquet(f"{staged}/new")
+    stored = stored_readings(spark, table_root)
+    if stored is not None:
+        months = [r["month"] for r in merged.select("month").distinct().collect()]  # as many as the calendar has
+        touched = stored.where(F.col("month").isin(months)).select(*READING_COLUMNS)
+        merge_latest(touched, merged.select(*READING_COLUMNS)).select("*", month).write.parquet(f"{staged}/merged")
+        merged = spark.read.parquet(f"{staged}/merged")
+    writer = merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("month").parquet(table_root)
+    return stored_readings(spark, table_root).select(*READING_COLUMNS)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import country_code, hours_between, period_label, year_label
+from ..functions import country_code, period_label, year_label
 from ..schema import MEASURES
 
 #: Output names of the yearly report, in file order.
@@ -92,23 +92,48 @@ def monthly_means_by_country(readings: DataFrame) -> DataFrame:
     return monthly_aggregate(readings, ["country"]).select("country", "date", "carbon_intensity", "cfe", "hours")
 
 
+def _by_zone(readings: DataFrame, period) -> DataFrame:
+    """Counts, sums and extremes per zone and period, with the zone's smallest country name.
+
+    The minimum of a text can't be hash-aggregated. Rows are therefore reduced
+    with the country as a further key, and the names compared afterwards.
+    """
+    measures = ("carbon_direct", "cfe_pct")
+    first = [F.count(F.lit(1)).alias("rows")]
+    for m in measures:
+        first += [F.count(m).alias(f"{m}_n"), F.sum(m).alias(f"{m}_sum"), F.min(m).alias(f"{m}_min"), F.max(m).alias(f"{m}_max")]
+    named = readings.groupBy("zone_id", period, "country").agg(*first)
+    then = [F.min("country").alias("country"), F.sum("rows").alias("rows")]
+    for m, name in zip(measures, ("carbon", "cfe")):
+        then += [
+            F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_n")).alias(f"{name}_mean"),
+            F.min(f"{m}_min").alias(f"{name}_min"),
+            F.max(f"{m}_max").alias(f"{name}_max"),
+        ]
+    return named.groupBy("zone_id", named.columns[1]).agg(*then)
+
+
 def monthly_means_by_zone(readings: DataFrame) -> DataFrame:
     """Monthly means per zone; ``country`` is the smallest stored name among the zone's rows."""
-    return readings.groupBy("zone_id", period_label("ts").alias("date")).agg(
-        F.min("country").alias("country"),
-        F.avg("carbon_direct").alias("carbon_intensity"),
-        F.avg("cfe_pct").alias("cfe"),
-        F.count(F.lit(1)).alias("hours"),
+    monthly = _by_zone(readings, period_label("ts").alias("date"))
+    return monthly.select(
+        "zone_id", "date", "country", F.col("carbon_mean").alias("carbon_intensity"), F.col("cfe_mean").alias("cfe"), F.col("rows").alias("hours")
     )
 
 
+def zone_monthly_rankings(monthly_by_zone: DataFrame) -> DataFrame:
+    """Rank the zones of each country and month by mean carbon intensity, cleanest first."""
+    ranked = monthly_by_zone.where(F.col("carbon_intensity").isNotNull())
+    group = Window.partitionBy("country", "date")
+    position = F.row_number().over(group.orderBy("carbon_intensity", "zone_id")).cast("int").alias("position")
+    zones = F.count(F.lit(1)).over(group).alias("zones")
+    return ranked.select("country", "date", "zone_id", position, zones, "carbon_intensity", "cfe")
+
+
 def yearly_stats_by_zone(readings: DataFrame) -> DataFrame:
     """Yearly statistics per zone, the sub-national grain of the yearly report."""
-    return readings.groupBy("zone_id", F.year("ts").alias("year")).agg(
-        F.min("country").alias("country"),
-        F.count(F.lit(1)).alias("rows"),
-        *_six_stats(),
-    )
+    yearly = _by_zone(readings, F.year("ts").alias("year"))
+    return yearly.select("zone_id", "year", "country", "rows", *[name for name, _, _ in _SIX_STATS])
 
 
 def yearly_stats_all_measures(readings: DataFrame) -> DataFrame:
@@ -167,25 +192,20 @@ def yearly_change(yearly: DataFrame) -> DataFrame:
 
     ``yearly`` has ``country``, integer ``year``, ``carbon_mean`` and
     ``cfe_mean``. Only years whose previous calendar year is present get a
-    row. The self-join runs on the yearly aggregate, a few rows per country.
+    row.
     """
-    cur = yearly.select("country", "year", "carbon_mean", "cfe_mean")
-    prev = yearly.select(
-        F.col("country").alias("p_country"),
-        (F.col("year") + 1).alias("p_next"),
-        F.col("carbon_mean").alias("p_carbon"),
-        F.col("cfe_mean").alias("p_cfe"),
-    )
-    joined = cur.join(prev, (cur.country == prev.p_country) & (cur.year == prev.p_next), "inner")
-    change = F.col("carbon_mean") - F.col("p_carbon")
-    return joined.select(
+    earlier = Window.partitionBy("country").orderBy("year")
+    before = F.lag(F.struct("year", "carbon_mean", "cfe_mean")).over(earlier)
+    both = yearly.select("country", "year", "carbon_mean", "cfe_mean", before.alias("p"))
+    change = F.col("carbon_mean") - F.col("p.carbon_mean")
+    return both.where(F.col("p.year") == F.col("year") - 1).select(
         "country",
         "year",
         "carbon_mean",
         "cfe_mean",
         change.alias("carbon_change"),
-        F.when(F.col("p_carbon") != 0, F.lit(100.0) * change / F.col("p_carbon")).alias("carbon_change_pct"),
-        (F.col("cfe_mean") - F.col("p_cfe")).alias("cfe_change"),
+        F.when(F.col("p.carbon_mean") != 0, F.lit(100.0) * change / F.col("p.carbon_mean")).alias("carbon_change_pct"),
+        (F.col("cfe_mean") - F.col("p.cfe_mean")).alias("cfe_change"),
     )
 
 
@@ -217,12 +237,18 @@ def carbon_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx("carbon_direct", [0.1, 0.5, 0.9], accuracy)
     agg = valid.groupBy("country", F.year("ts").alias("year")).agg(
         F.count(F.lit(1)).alias("values"),
+        F.avg("carbon_direct").alias("mean"),
+        F.min("carbon_direct").alias("min"),
+        F.max("carbon_direct").alias("max"),
         q.alias("q"),
     )
     return agg.select(
         "country",
         "year",
         "values",
+        "mean",
+        "min",
+        "max",
         F.col("q")[0].alias("p10"),
         F.col("q")[1].alias("p50"),
         F.col("q")[2].alias("p90"),
@@ -243,15 +269,18 @@ def carbon_cfe_fit(readings: DataFrame) -> DataFrame:
         F.covar_pop("carbon_direct", "cfe_pct").alias("cxy"),
         F.avg("cfe_pct").alias("mx"),
         F.avg("carbon_direct").alias("my"),
+        (F.min("cfe_pct") != F.max("cfe_pct")).alias("x_varies"),
+        (F.min("carbon_direct") != F.max("carbon_direct")).alias("y_varies"),
     )
-    fit_ok = (F.col("n") >= 2) & (F.col("vx") > 0)
+    # Merged partial variances of equal values needn't be exactly 0.
+    fit_ok = F.col("x_varies") & (F.col("vx") > 0)
     slope = F.when(fit_ok, F.col("cxy") / F.col("vx"))
     return agg.select(
         "country",
         "n",
         slope.alias("slope"),
         F.when(fit_ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
-        F.when(fit_ok & (F.col("vy") > 0), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).alias("r2"),
+        F.when(fit_ok & F.col("y_varies") & (F.col("vy") > 0), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).alias("r2"),
     )
 
 
@@ -287,8 +316,3 @@ def zone_rankings_by_year(by_zone: DataFrame) -> DataFrame:
         "carbon_mean",
         "cfe_mean",
     )
-
-
-def hours_span(first: str, last: str):
-    """Hours from ``first`` to ``last`` inclusive."""
-    return hours_between(first, last) + 1

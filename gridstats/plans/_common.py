@@ -10,7 +10,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import TIMINGS
-from ..session import work_dir
+from ..session import checkpoint_root, work_dir
 from ..sources.readings import read_readings, read_table, table_path
 
 
@@ -28,6 +28,12 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else work_dir(spark, name)
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """``df`` worked out once and kept in the session's checkpoint folder, so that writing and returning it share one run."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def load_sql(package: str, name: str) -> str:
     """Text of a ``.sql`` file shipped inside a package of the library."""
     return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")

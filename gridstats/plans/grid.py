@@ -15,9 +15,9 @@ from ..operators import points as P
 from ..operators import quality as Q
 from ..operators import ranking as R
 from ..operators import stats as S
-from ..sources.points import write_lines_text
+from ..sources.points import deliver
 from ..sources.readings import read_readings, write_csv, write_readings
-from ._common import RunClock, append_timing, load_sql, output_dir, readings_table
+from ._common import RunClock, append_timing, computed, load_sql, output_dir, readings_table
 
 READINGS_VIEW = "readings"
 
@@ -52,8 +52,8 @@ def yearly_stats(
     """
     out = output_dir(spark, "yearly_stats", out_dir)
     clock = RunClock()
-    result = S.yearly_stats(_readings(spark, tables_dir, readings_path, fmt))
     with clock.span("query"):
+        result = computed(S.yearly_stats(_readings(spark, tables_dir, readings_path, fmt)))
         write_csv(result, f"{out}/query_1", S.YEARLY_HEADER, single_file)
     append_timing(
         clock.timing_row(spark, "t_q1", fmt=fmt or "parquet", coalesced=single_file, cached=False),
@@ -81,10 +81,10 @@ def monthly_means_sql(
     return spark.sql(f"SELECT date, carbon_intensity, cfe FROM {base} ORDER BY date")
 
 
-def yearly_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """``query_1`` points of the yearly report, sent to the line-protocol sink."""
-    pts = P.yearly_points(S.yearly_stats(readings_table(spark, tables_dir)))
-    write_lines_text(P.line_protocol(pts), f"{output_dir(spark, 'yearly_points', out_dir)}/points")
+def yearly_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None, sender=None) -> DataFrame:
+    """``query_1`` points of the yearly report, given to ``sender`` in batches or written as line protocol."""
+    pts = computed(P.yearly_points(S.yearly_stats(readings_table(spark, tables_dir))))
+    deliver(P.line_protocol(pts), f"{output_dir(spark, 'yearly_points', out_dir)}/points", sender)
     return pts
 
 
@@ -132,7 +132,7 @@ def monthly_means(
     spark: SparkSession, tables_dir: str, country: str = "Italy", out_dir: str | None = None
 ) -> DataFrame:
     """Monthly means of one country, saved as the ``by_date`` CSV table."""
-    result = S.monthly_means(readings_table(spark, tables_dir), country)
+    result = computed(S.monthly_means(readings_table(spark, tables_dir), country))
     _save_monthly(result, f"{output_dir(spark, 'monthly_means', out_dir)}/by_date")
     return result
 
@@ -141,6 +141,10 @@ def monthly_means_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.monthly_means_by_country(readings_table(spark, tables_dir))
 
 
+def zone_monthly_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.zone_monthly_rankings(S.monthly_means_by_zone(readings_table(spark, tables_dir)))
+
+
 def monthly_means_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.monthly_means_by_zone(readings_table(spark, tables_dir))
 
@@ -150,7 +154,7 @@ def _ranking(name: str, measure: str, descending: bool):
         spark: SparkSession, tables_dir: str, country: str = "Italy", k: int = 5, out_dir: str | None = None
     ) -> DataFrame:
         monthly = S.monthly_means(readings_table(spark, tables_dir), country, ordered=False)
-        result = R.top_k(monthly, measure, k, descending)
+        result = computed(R.top_k(monthly, measure, k, descending))
         _save_monthly(result, f"{output_dir(spark, name, out_dir)}/{name}")
         return result
 
@@ -189,41 +193,36 @@ def monthly_result_set(
     readings_path: str | None = None,
     fmt: str | None = None,
     single_file: bool = False,
+    sender=None,
 ) -> DataFrame:
     """All five monthly tables of one country from a single monthly aggregate.
 
-    The aggregate is computed once and, with ``cache``, persisted while the
-    five CSV tables and the ``query_2`` points are written; it is released
-    before returning. A timing row records the run. Returns the five tables
-    stacked with a ``result`` column.
+    With ``cache`` the aggregate is computed once and kept; the five CSV
+    tables, the ``query_2`` points and the returned rows all read that copy. A
+    timing row records the run. Returns the five tables stacked with a ``result`` column.
     """
     out = output_dir(spark, "monthly_result_set", out_dir)
     clock = RunClock()
-    monthly = S.monthly_means(_readings(spark, tables_dir, readings_path, fmt), country, ordered=False)
-    if cache:
-        monthly = monthly.persist()
-    try:
+    with clock.span("query"):
+        monthly = S.monthly_means(_readings(spark, tables_dir, readings_path, fmt), country, ordered=False)
+        monthly = computed(monthly) if cache else monthly
         tables = R.result_tables(monthly, k)
-        with clock.span("query"):
-            for name, t in tables.items():
-                _save_monthly(t, f"{out}/{name}", single_file)
-        with clock.span("influx"):
-            write_lines_text(P.line_protocol(P.monthly_points(monthly)), f"{out}/points")
-        append_timing(
-            clock.timing_row(spark, "t_q2", fmt=fmt or "parquet", cached=cache, coalesced=single_file),
-            f"{out}/run_timings",
-        )
-        result = R.union_result_tables(tables)
-    finally:
-        if cache:
-            monthly.unpersist()
-    return result
+        for name, t in tables.items():
+            _save_monthly(t, f"{out}/{name}", single_file)
+    with clock.span("influx"):
+        deliver(P.line_protocol(P.monthly_points(monthly)), f"{out}/points", sender)
+    append_timing(
+        clock.timing_row(spark, "t_q2", fmt=fmt or "parquet", cached=cache, coalesced=single_file), f"{out}/run_timings"
+    )
+    return R.union_result_tables(tables)
 
 
-def monthly_points(spark: SparkSession, tables_dir: str, country: str = "Italy", out_dir: str | None = None) -> DataFrame:
-    """``query_2`` points of one country's monthly means, sent to the line-protocol sink."""
-    pts = P.monthly_points(S.monthly_means(readings_table(spark, tables_dir), country, ordered=False))
-    write_lines_text(P.line_protocol(pts), f"{output_dir(spark, 'monthly_points', out_dir)}/points")
+def monthly_points(
+    spark: SparkSession, tables_dir: str, country: str = "Italy", out_dir: str | None = None, sender=None
+) -> DataFrame:
+    """``query_2`` points of one country's monthly means, given to ``sender`` in batches or written as line protocol."""
+    pts = computed(P.monthly_points(S.monthly_means(readings_table(spark, tables_dir), country, ordered=False)))
+    deliver(P.line_protocol(pts), f"{output_dir(spark, 'monthly_points', out_dir)}/points", sender)
     return pts
 
 
@@ -241,7 +240,7 @@ def validate_readings(spark: SparkSession, tables_dir: str, out_dir: str | None
     flagged = Q.validate_readings(readings)
     flagged.write.mode("overwrite").parquet(f"{out}/quarantine")
     Q.passing_readings(readings).write.mode("overwrite").parquet(f"{out}/readings_valid")
-    return flagged
+    return spark.read.schema(flagged.schema).parquet(f"{out}/quarantine")
 
 
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,10 +264,10 @@ def estimated_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_latest_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the readings snapshot by snapshot into a one-row-per-zone-hour table.
+    """Merge the readings into the stored one-row-per-zone-hour table and return it.
 
-    Snapshots are applied in ascending date order; each merge writes a new
-    version of the table, and the last version is returned.
+    With ``out_dir`` the table of earlier runs is kept up to date; a later
+    snapshot replaces an older one whatever the order of the runs.
     """
     out = output_dir(spark, "upsert_latest_readings", out_dir)
     readings = readings_table(spark, tables_dir)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import points as P
-from ..sources.points import parse_point_lines, write_lines_text
-from ._common import output_dir, table
+from ..sources.points import deliver, parse_point_lines
+from ._common import computed, output_dir, table
 
 DEDUPED_COLUMNS = ["measurement", "tag_set", "time", "field", "value", "written"]
 
@@ -16,10 +16,10 @@ def timing_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.timing_points(table(spark, tables_dir, "run_timings"))
 
 
-def write_line_protocol(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Render the timing points as line protocol and deliver them as text files from the executors."""
-    lines = P.line_protocol(P.timing_points(table(spark, tables_dir, "run_timings")))
-    write_lines_text(lines, f"{output_dir(spark, 'write_line_protocol', out_dir)}/lines")
+def write_line_protocol(spark: SparkSession, tables_dir: str, out_dir: str | None = None, sender=None) -> DataFrame:
+    """Render the timing points as line protocol; executors give them to ``sender`` in batches or write text files."""
+    lines = computed(P.line_protocol(P.timing_points(table(spark, tables_dir, "run_timings"))))
+    deliver(lines, f"{output_dir(spark, 'write_line_protocol', out_dir)}/lines", sender)
     return lines
 
 

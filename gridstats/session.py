@@ -28,13 +28,15 @@ def build_session(master: str | None = None, app_name: str = "gridstats", conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh temporary
-    folder is created and registered as the checkpoint folder.
+    When a local session names none, a fresh temporary folder is created and
+    registered; on a cluster that is an error, as machines don't share disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="gridstats-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

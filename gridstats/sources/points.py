@@ -78,13 +78,14 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
         & tags_ok
         & fields_ok
         & F.col("t").rlike(r"^-?\d+$")
+        & F.col("t").try_cast("bigint").isNotNull()
         & (F.size(F.array_distinct(keys)) == F.size(keys))
     )
     good = p.where(ok)
     tag_map = F.map_from_arrays(
         F.transform("tag_kv", lambda kv: _restore(F.get(kv, 0))), F.transform("tag_kv", lambda kv: _restore(F.get(kv, 1)))
     )
-    micros = F.floor(F.col("t").cast("decimal(20,0)") / F.lit(1000)).cast("bigint")
+    micros = F.floor(F.col("t").try_cast("bigint").cast("decimal(20,0)") / F.lit(1000)).cast("bigint")
     exploded = good.select(
         "batch_id",
         "line_no",
@@ -107,6 +108,14 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- sinks
 
 
+def deliver(lines: DataFrame, path: str, sender: Callable[[list[str]], None] | None = None) -> None:
+    """Give the lines to ``sender`` in batches from the executors, or write them as text below ``path``."""
+    if sender is None:
+        write_lines_text(lines, path)
+    else:
+        send_lines(lines, sender)
+
+
 def write_lines_text(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column as text files, one part per task, overwriting ``path``."""
     lines.select("line").write.mode("overwrite").text(path)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import csvline as L
 from ..schema import READING_COLUMNS, READINGS_WITH_SOURCE
+from ..session import work_dir
 
 #: Reasons a data line is quarantined, in the order they are checked.
 REASONS = ("field_count", "bad_time", "bad_number", "bad_flag")
@@ -79,13 +80,7 @@ def _valid(classified: DataFrame) -> Column:
     return ~F.col("skipped") & F.col("reason").isNull()
 
 
-def parse_readings(lines: DataFrame) -> DataFrame:
-    """Typed readings of the valid data lines of hourly files, repeats kept.
-
-    Empty text fields become NULL, 'n/a' and empty measures NULL, and
-    ``source_file`` is the name of the file the line came from.
-    """
-    c = classify(hourly_files(lines))
+def _reading_columns() -> list[Column]:
     cols = {
         "ts": F.col("ts"),
         "is_estimated": L.flag_value(_f(9)),
@@ -93,14 +88,42 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     }
     cols.update({name: L.measure_value(_f(pos)) for name, pos in _MEASURE_POSITIONS.items()})
     cols.update({name: L.empty_to_null(_f(pos)) for name, pos in _TEXT_POSITIONS.items()})
-    return _keep(c, _valid(c), [cols[name].alias(name) for name in READING_COLUMNS])
+    return [cols[name].alias(name) for name in READING_COLUMNS]
+
+
+_QUARANTINED = ("file_name", "line_no", "reason", "line")
+
+
+def parse_readings(lines: DataFrame) -> DataFrame:
+    """Typed readings of the valid data lines of hourly files, repeats kept.
+
+    Empty text fields become NULL, 'n/a' and empty measures NULL, and
+    ``source_file`` is the name of the file the line came from.
+    """
+    c = classify(hourly_files(lines))
+    return _keep(c, _valid(c), _reading_columns())
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Invalid data lines of hourly files with the first reason they fail and their original text."""
     c = classify(hourly_files(lines))
     bad = ~F.col("skipped") & F.col("reason").isNotNull()
-    return _keep(c, bad, [F.col("file_name"), F.col("line_no"), F.col("reason"), F.col("line")])
+    return _keep(c, bad, [F.col(name) for name in _QUARANTINED])
+
+
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings and the quarantined lines of hourly files, parsed once.
+
+    Every data line is classified and stored in the session's shared work
+    folder; both results read that copy.
+    """
+    c = classify(hourly_files(lines))
+    reading = F.when(F.col("reason").isNull(), F.struct(*_reading_columns())).alias("reading")
+    bad = F.when(F.col("reason").isNotNull(), F.struct(*_QUARANTINED)).alias("bad")
+    path = work_dir(lines.sparkSession, "parsed-lines")
+    _keep(c, ~F.col("skipped"), [reading, bad]).write.parquet(path)
+    parsed = lines.sparkSession.read.parquet(path)
+    return parsed.where("reading is not null").select("reading.*"), parsed.where("bad is not null").select("bad.*")
 
 
 def parse_line_fields(lines: DataFrame) -> DataFrame:
@@ -154,8 +177,10 @@ def ingest(lines: DataFrame, readings_path: str, quarantine_path: str) -> tuple[
     Both are overwritten, so re-running on the same files gives the same
     tables. Returns both tables read back.
     """
-    parse_readings(lines).write.mode("overwrite").partitionBy("country").parquet(readings_path)
-    quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
+    parsed, bad = split_lines(lines)
+    # Rows of a country meet before the write, so the number of files doesn't grow with the number of tasks.
+    parsed.hint("rebalance", "country").write.mode("overwrite").partitionBy("country").parquet(readings_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
     spark = lines.sparkSession
     readings = spark.read.schema(READINGS_WITH_SOURCE).parquet(readings_path).select(*READING_COLUMNS)
     return readings, spark.read.parquet(quarantine_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.csvline import parse_time
 from ..schema import READINGS, READINGS_WITH_SOURCE
 
 #: Fully qualified name of Spark's Avro source. The short name 'avro' only
@@ -107,17 +108,19 @@ def read_raw_csv_files(spark: SparkSession, folder: str, name_filter: str = "*ho
     """Read delivered CSV files straight from a folder, one typed reading per data line.
 
     Files are picked by ``name_filter`` (a glob on the file name), each
-    file's header line is dropped, and ``source_file`` is the name of the
-    file a row came from. Lines Spark's CSV reader cannot type get NULL
+    file's header line is dropped, and ``source_file`` is the path below ``folder``
+    of the file a row came from, with its delivery date. Both time forms are read. Lines Spark's CSV reader cannot type get NULL
     fields; use :func:`gridstats.sources.raw.parse_readings` on a line table
     when invalid lines must be quarantined instead.
     """
     df = (
-        spark.read.schema(READINGS)
+        spark.read.schema(", ".join(f"`{f.name}` {'string' if f.name == 'ts' else f.dataType.simpleString()}" for f in READINGS.fields))
         .option("header", "true")
         .option("pathGlobFilter", name_filter)
         .option("recursiveFileLookup", "true")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(folder)
     )
-    return df.select(*[F.col(f.name) for f in READINGS.fields], F.col("_metadata.file_name").alias("source_file"))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    source = F.substring_index(path, f"/{folder.rstrip('/').rsplit('/', 1)[-1]}/", -1)
+    columns = [parse_time("ts").alias("ts") if f.name == "ts" else F.col(f.name) for f in READINGS.fields]
+    return df.select(*columns, source.alias("source_file"))

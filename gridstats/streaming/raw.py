@@ -7,21 +7,16 @@ from pyspark.sql import types as T
 
 from ..schema import RAW_LINES, READING_COLUMNS, READINGS_WITH_SOURCE
 from ..sources import raw as W
-from .sinks import read_batches, run_to_completion, write_batch
+from .sinks import landed, read_batches, run_to_completion, write_batch
 
 
-def read_lines_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_lines_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw lines arriving as Parquet files, each holding whole source files."""
-    return (
-        spark.readStream.schema(RAW_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+    return landed(spark, RAW_LINES, landing_dir, files_per_batch)
 
 
 def run_ingest_raw(
-    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Ingest newly landed raw files into ``readings`` and ``quarantine`` and return both.
 
@@ -34,8 +29,9 @@ def run_ingest_raw(
     quarantine_root = f"{out_dir}/quarantine"
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(W.parse_readings(batch), readings_root, batch_id, partition_by=["country"])
-        write_batch(W.quarantine(batch), quarantine_root, batch_id)
+        readings, bad = W.split_lines(batch)
+        write_batch(readings.hint("rebalance", "country"), readings_root, batch_id, partition_by=["country"])
+        write_batch(bad, quarantine_root, batch_id)
 
     run_to_completion(
         read_lines_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(ingest_batch),

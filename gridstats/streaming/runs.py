@@ -9,20 +9,15 @@ from ..operators import points as P
 from ..operators.reports import report_specs
 from ..schema import TIMINGS
 from ..sources.points import send_lines
-from .sinks import latest_rows, read_batches, run_to_completion, write_batch
+from .sinks import landed, latest_rows, read_batches, run_to_completion, write_batch
 
 
-def read_runs_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_runs_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Run records arriving as Parquet files."""
-    return (
-        spark.readStream.schema(TIMINGS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+    return landed(spark, TIMINGS, landing_dir, files_per_batch)
 
 
-def run_timing_reports(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def run_timing_reports(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the API comparison report current as runs are recorded, and return it.
 
     Repeated writes of a run are dropped with streaming deduplication over
@@ -35,7 +30,7 @@ def run_timing_reports(spark: SparkSession, landing_dir: str, out_dir: str, file
     report = f"{out_dir}/report_api"
     spec = report_specs()["report_api"]
     runs = read_runs_stream(spark, landing_dir, files_per_batch)
-    kept = runs.where(F.coalesce(spec.predicate, F.lit(False))).dropDuplicates()
+    kept = runs.where(spec.predicate).dropDuplicates()
     groups = kept.groupBy("measurement", "api", F.year("ts").alias("year")).agg(
         F.avg("query_duration").alias("mean"),
         F.stddev_samp("query_duration").alias("stddev"),
@@ -58,7 +53,7 @@ def run_timing_reports(spark: SparkSession, landing_dir: str, out_dir: str, file
 
 
 def run_points_export(
-    spark: SparkSession, landing_dir: str, out_dir: str, sender=None, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, out_dir: str, sender=None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Export every recorded run as a line-protocol point as it arrives; return the lines delivered.
 
