@@ -75,9 +75,10 @@ def _strings(column: pa.Array):
 
 
 def _id_lists(column: pa.Array):
-    """The lists of a column, a few at a time: as Python objects ids take ten times their size."""
-    for at in range(0, len(column), 100):
-        yield from column.slice(at, 100).to_pylist()
+    """The lists of a column one by one; null is empty. All ids at once would take ten times their size as objects."""
+    offsets, values = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
+    for start, end in zip(offsets, offsets[1:]):
+        yield values[start:end].tolist()
 
 
 def _encoder(vocabulary: Vocabulary):
@@ -96,7 +97,7 @@ def decoder(vocabulary: Vocabulary):
     @F.arrow_udf(BinaryType())
     def decode_ids(ids: pa.Array) -> pa.Array:
         pieces, _ = vocabulary.texts()
-        return pa.array([b"".join([pieces[i] for i in row or ()]) for row in _id_lists(ids)], pa.binary())
+        return pa.array([b"".join([pieces[i] for i in row]) for row in _id_lists(ids)], pa.binary())
 
     return decode_ids
 

@@ -21,7 +21,7 @@ from ._common import filesystem, scratch, slices, store, table, tasks
 
 END = 2
 #: Encoded words that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 #: A space that is not the last white space before a word: the byte-level split may not cut before it.
@@ -51,19 +51,23 @@ class PieceEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        word = piece.rstrip(MARKS)
-        if not word.isalpha():
-            ids = self.whole(" " + piece)
-        elif len(word) < len(piece):
-            ids = self[word] + self.merged(piece[len(word) :])
+        line, newline, rest = piece.partition("\n")
+        if newline and line[-1:].strip() and rest[:1].strip():
+            ids = self[line] + self.merged("\n") + self.token_ids("", rest)
         else:
-            ids = self.merged(" " + word)
+            ids = self.token_ids(" ", piece)
         self[piece] = ids
         return ids
 
+    def token_ids(self, space: str, piece: str) -> bytes:
+        word = piece.rstrip(MARKS)
+        if not word.isalpha():
+            return self.whole(space + piece)
+        return self.merged(space + word) + (self.merged(piece[len(word) :]) if len(word) < len(piece) else b"")
+
     def merged(self, token: str) -> bytes:
         if token.isascii():
-            written = token.replace(" ", self.letters[32])
+            written = token.replace(" ", self.letters[32]).replace("\n", self.letters[10])
         else:
             written = token.encode().decode("latin-1").translate(self.letters)
         return struct.pack(f"<{len(ids)}I", *ids) if (ids := [t.id for t in self.model.tokenize(written)]) else b""
