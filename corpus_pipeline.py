@@ -40,6 +40,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Token ids of every document, and how many bytes they decode to."""
     vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
+    # Stored first, so that a task needs one Python worker at a time and not one for each direction.
+    encoded = store(encoded, work_dir(spark, "encoded"), "ids")
     return encoded.withColumn("n_bytes", F.octet_length(bpe.decoder(vocabulary)("ids")))
 
 

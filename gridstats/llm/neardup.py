@@ -136,14 +136,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT, key
     keys = keyed.withColumn("hub", hub).withColumn("n", F.count("*").over(in_key)).where("n > 1")
     keys = store(keys.select(F.xxhash64("i", "u", "j", "v").alias("key"), "node", "n_shingles", "hub", "i", "j"), folder, "keys")
 
+    # Most documents share no key; from here on only the sets of the others are moved.
+    active = sets.select("doc_id", "shingles").join(keys.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi")
+    active = store(active, folder, "active-sets")
     free_shuffles(docs.sparkSession)
     near = keys.where("node <> hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-    links = store(_confirmed(near, sets, percent), folder, "links")
+    links = store(_confirmed(near, active, percent), folder, "links")
     free_shuffles(docs.sparkSession)
     roots = components(links, folder, "parts")
 
-    late = _across(keys, roots, nodes.select("doc_id", "first", "second"), sets, percent, folder)
-    more = store(_confirmed(late, sets, percent), folder, "more-links")
+    late = _across(keys, roots, nodes.select("doc_id", "first", "second"), active, percent, folder)
+    more = store(_confirmed(late, active, percent), folder, "more-links")
     every = components(links.unionByName(more), folder, "components") if not more.isEmpty() else roots
 
     members = sets.select("doc_id", "n_shingles", "same", "same2").join(classes, ["same", "same2"])
