@@ -16,18 +16,26 @@ from gridstats.llm._common import store, table
 from gridstats.session import work_dir
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Long texts go to Python workers a few megabytes at a time, so that several fit beside an executor's heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and those learned from the labels table."""
+    _small_batches(spark)
     return quality.keep_good(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares at least 80% of its five-word shingles."""
+    _small_batches(spark)
     return neardup.keep_one_of_each(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced by a mark and n_chars brought up to date."""
+    _small_batches(spark)
     return secrets.mask_secrets(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -38,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and how many bytes they decode to."""
+    _small_batches(spark)
     vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
     # Stored first, so that a task needs one Python worker at a time and not one for each direction.
