@@ -18,7 +18,7 @@ from gridstats.session import work_dir
 
 def _small_batches(spark: SparkSession) -> None:
     """Long texts go to Python workers a few megabytes at a time, so that several fit beside an executor's heap."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

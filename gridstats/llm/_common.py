@@ -52,11 +52,17 @@ def word_count(text: F.Column | str) -> F.Column:
     return F.coalesce(F.regexp_count(F.col(text) if isinstance(text, str) else text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def return_memory() -> None:
+    """Give freed Arrow buffers back to the system; a reused Python worker would keep them beside the executor's heap."""
+    pa.default_memory_pool().release_unused()
+
+
 def raw_texts(column: pa.Array) -> Iterator[bytes]:
     """Each text as UTF-8 bytes, null as empty, a slice at a time."""
     for at in range(0, len(column), SLICE_ROWS):
         for x in column.slice(at, SLICE_ROWS).cast(pa.binary()).to_pylist():
             yield x or b""
+    return_memory()
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,6 +70,7 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE_ROWS):
             yield batch.slice(at, SLICE_ROWS)
+        return_memory()
 
 
 def filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
-from ._common import table, tasks
+from ._common import return_memory, table, tasks
 
 #: How the vocabularies split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,6 +72,7 @@ def _strings(column: pa.Array):
     for part in (column.slice(at, 1000) for at in range(0, len(column), 1000)):
         for x in part.to_pylist():
             yield x or ""
+    return_memory()
 
 
 def _id_lists(column: pa.Array):
@@ -79,6 +80,7 @@ def _id_lists(column: pa.Array):
     offsets, values = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
     for start, end in zip(offsets, offsets[1:]):
         yield values[start:end].tolist()
+    return_memory()
 
 
 def _encoder(vocabulary: Vocabulary):
