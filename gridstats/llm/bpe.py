@@ -88,7 +88,7 @@ def _encoder(vocabulary: Vocabulary):
     def encode_texts(text: pa.Array) -> pa.Array:
         ids = [vocabulary.encoding.encode_to_numpy(x, disallowed_special=()) for x in _strings(text)]
         offsets = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*ids, []]).astype(np.int32)))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*ids, np.zeros(0, np.uint32)]).view(np.int32)))
 
     return encode_texts
 
