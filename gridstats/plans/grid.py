@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import points as P
 from ..operators import quality as Q
 from ..operators import ranking as R
+from ..operators import series as H
 from ..operators import stats as S
 from ..sources.points import deliver
 from ..sources.readings import read_readings, write_csv, write_readings
@@ -255,6 +256,14 @@ def missing_hour_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.missing_hour_gaps(readings_table(spark, tables_dir))
 
 
+def complete_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.complete_hourly_series(readings_table(spark, tables_dir))
+
+
+def schedule_flexible_load(spark: SparkSession, tables_dir: str, hours: int = 4) -> DataFrame:
+    return H.schedule_flexible_load(readings_table(spark, tables_dir), hours)
+
+
 def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.snapshot_revisions(readings_table(spark, tables_dir))
 
