@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import forecast
 from ..operators import points as P
 from ..operators import quality as Q
 from ..operators import ranking as R
@@ -264,6 +265,12 @@ def schedule_flexible_load(spark: SparkSession, tables_dir: str, hours: int = 4)
     return H.schedule_flexible_load(readings_table(spark, tables_dir), hours)
 
 
+def carbon_forecast(spark: SparkSession, tables_dir: str, cutoff: str = "2024-12-01 00:00:00") -> DataFrame:
+    """Forecast of every measured zone-hour from ``cutoff`` (UTC) on, learned from the readings before it."""
+    readings = readings_table(spark, tables_dir)
+    return forecast.carbon_forecast(readings, computed(forecast.zone_curves(readings, cutoff)), cutoff)
+
+
 def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.snapshot_revisions(readings_table(spark, tables_dir))
 
