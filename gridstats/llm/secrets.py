@@ -22,7 +22,7 @@ RULES = {
     "hex": r"[0-9a-f]{8,}",
     "github": r"gh[pousr]_[A-Za-z0-9]+",
     "slack": r"xox[abprs]-[A-Za-z0-9-]+",
-    "private_key": r"-----BEGIN (RSA |EC |DSA |OPENSSH |PGP )?PRIVATE KEY( BLOCK)?-----",
+    "private_key": r"-----BEGIN (RSA |EC |DSA |OPENSSH |PGP |ENCRYPTED )?PRIVATE KEY( BLOCK)?-----",
 }
 #: What a span of a kind must also fulfil; the span itself stays consumed when it fails.
 CONFIRM = {
@@ -32,6 +32,13 @@ CONFIRM = {
     "github": re.compile(rb"gh[pousr]_[A-Za-z0-9]{36,}"),
     "slack": re.compile(rb"xox[abprs]-[A-Za-z0-9-]{10,}"),
 }
+#: The line that ends a private key, or that starts the next one if the end is missing.
+KEY_LINE = re.compile(rb"-----(BEGIN|END) (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----")
+#: A key without an end: header fields, then long runs of base64 digits and shorter ones that end a line.
+KEY_BODY = re.compile(
+    rb"""(?:(?:\\[nr]|\s)*+[A-Za-z][A-Za-z-]*:\x20(?:(?!\\[nr])[^\n])*+)*+"""
+    rb"""(?:(?:\\[nr]|[\s>|\#*"'`,\\])*+(?:[A-Za-z0-9+/=]{20,}+|[A-Za-z0-9+/=]++(?=[\x20\t\r"'`,]*+(?:\\[nr]|\n|\Z))))*+"""
+)
 BASE = ("assign", "access", "hex")
 SPANS = ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
 DIGEST = StructType().add("n_assign", "long").add("n_access", "long").add("n_hex", "long").add("base_sha256", "string").add("spans", "string")
@@ -51,12 +58,22 @@ def find_secrets(data: bytes) -> list[tuple[str, int, int]]:
         check = CONFIRM.get(names[kind])
         if check and not check.fullmatch(data, start, end):
             continue
+        if names[kind] == "private_key":
+            end = _key_end(data, end)
         chars += _code_points(data[upto:start])
         upto = start
-        out.append((names[kind], chars, chars + end - start))
+        out.append((names[kind], chars, chars + _code_points(data[start:end])))
     return out
 
 
+def _key_end(data: bytes, start: int) -> int:
+    """Where the private key ends whose first line ends at ``start``: after its last line, or after its body if there is none."""
+    line = KEY_LINE.search(data, start)
+    if line and line[1] == b"END":
+        return line.end()
+    return KEY_BODY.match(data, start, line.start() if line else len(data)).end()
+
+
 def _code_points(data: bytes) -> int:
     return len(data) if data.isascii() else len(data.decode("utf-8", "surrogateescape"))
 

@@ -90,6 +90,23 @@ def test_masking_keeps_the_rest(spark):
     assert [r.text for r in secrets.mask_secrets(df).orderBy("doc_id").collect()] == ["é [secret] end", None, "clean"]
 
 
+@pytest.mark.parametrize("kind", ["RSA PRIVATE KEY", "ENCRYPTED PRIVATE KEY", "PRIVATE KEY", "PGP PRIVATE KEY BLOCK"])
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\\n"])
+def test_masking_leaves_nothing_of_a_private_key(spark, kind, newline):
+    # Made-up keys: random digits between the lines that mark a key.
+    rng = random.Random(7)
+    digits = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=200)) + "=="
+    body = ["Proc-Type: 4,ENCRYPTED", "", *(digits[i : i + 64] for i in range(0, len(digits), 64))]
+    begin, end = f"-----BEGIN {kind}-----", f"-----END {kind}-----"
+    whole, cut = newline.join([begin, *body, end]), newline.join([begin, *body])
+    texts = [f"é {whole} after", f"é {cut}", f"é {cut}{newline}Some words after", f"é {cut}{newline}{whole} after", f"é {begin} is a line"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in secrets.mask_secrets(df).orderBy("doc_id").collect()]
+    assert masked[:3] == ["é [secret] after", "é [secret]", f"é [secret]{newline}Some words after"]
+    assert masked[3].replace(newline, "") == "é [secret][secret] after" and masked[4] == "é [secret] is a line"
+    assert secrets.find_secrets(f"é {begin}é{end}é".encode())[-1] == ("private_key", 2, 3 + len(begin + end))
+
+
 def test_token_files_round_trip(odd, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole, texts, at = export.Tokenizer.from_file(path), texts_of(odd), 0
