@@ -42,7 +42,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
         (F.sum("source_size").over(every) - F.coalesce(F.sum("cap").over(before), F.lit(0)))
         / (F.sum("weight").over(every) - F.coalesce(F.sum("weight").over(before), F.lit(0))),
     ).withColumn("open", F.col("level") * F.col("weight") < F.col("cap"))
-    shared = F.min(F.when(F.col("open"), F.struct(F.col("cap") / F.col("weight"), F.col("level")))).over(every)["level"]
+    # The level falls from the first open source on, also among sources that reach their cap at the same share.
+    shared = F.max(F.when(F.col("open"), F.col("level"))).over(every)
     target = F.least(F.col("cap").cast("double"), F.coalesce(shared * F.col("weight"), F.col("cap").cast("double")))
     return level.select("source", "source_size", target.alias("target"))
 

@@ -147,6 +147,12 @@ def test_mix_comes_near_its_targets(spark):
     assert abs(mixed.groupby("source", dropna=False).target.first().sum() - mixed["size"].sum()) < 1
 
 
+@pytest.mark.parametrize("count", [1, 6, 20])
+def test_targets_of_equal_sources_add_up(spark, count):
+    sizes = spark.range(count).selectExpr("concat('s', id) source", "100L source_size")
+    assert abs(mixing.source_targets(sizes).agg({"target": "sum"}).first()[0] - 100 * count) < 1e-6
+
+
 def test_mix_repeats_rows_and_keeps_columns(odd):
     mixed = mixing.mix(odd)
     assert mixed.schema == odd.schema and mixed.count() > 0 and mixing.mix(odd.limit(0)).count() == 0
