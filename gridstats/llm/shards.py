@@ -73,15 +73,24 @@ def with_shards(df: DataFrame, key: str, size: F.Column, into: str = "shard", li
 
 
 def write_shards(df: DataFrame, path: str, key: str, size: F.Column, limit: int = SHARD_BYTES) -> None:
-    """Write ``df`` as Parquet with one folder per shard."""
+    """Write ``df`` as Parquet with one folder per shard, named by ``s`` and the hash bits.
+
+    The rows of a shard are brought together first, so that it has few files;
+    a shard too large for one task is written by several.
+    """
     shard = fresh(df, "shard")
     placed = with_shards(df, key, size, shard, limit)
-    placed.withColumn(shard, F.concat(F.lit("s"), F.col(f"{shard}.name"))).write.partitionBy(shard).parquet(path)
+    named = placed.withColumn(shard, F.concat(F.lit("s"), F.col(f"{shard}.name")))
+    named.hint("rebalance", shard).write.partitionBy(shard).parquet(path)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of each document, filled by the UTF-8 size of its text."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    docs = table(spark, tables_dir, "documents").select("doc_id", size)
-    placed = with_shards(docs, "doc_id", F.col("n_bytes"))
-    return placed.select("doc_id", "n_bytes", F.col("shard.name").alias("shard"), "shard.depth", "shard.shard_bytes", "shard.shard_rows")
+    """Write all documents in shards filled by the UTF-8 size of their texts; what the files hold, per document."""
+    docs = table(spark, tables_dir, "documents")
+    size, folder = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), scratch(docs, "document-shards")
+    write_shards(docs, f"{folder}/files", "doc_id", size)
+    files = spark.read.schema(docs.withColumn("shard", F.lit("")).schema).parquet(f"{folder}/files")
+    rows = store(files.select("doc_id", size.alias("n_bytes"), F.expr("substr(shard, 2)").alias("shard")), folder, "rows")
+    totals = rows.groupBy(F.col("shard").alias("of")).agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"))
+    totals = store(totals, folder, "totals")
+    return rows.join(totals, F.col("shard") == F.col("of")).select("doc_id", "n_bytes", "shard", F.length("shard").alias("depth"), "shard_bytes", "shard_rows")

@@ -1,5 +1,6 @@
 """Each operator against a brute-force version or a round trip, on small rows made up for the tests."""
 
+import glob
 import hashlib
 import io
 import os
@@ -168,6 +169,24 @@ def test_shards_fit_or_hold_one_key(spark):
     assert shards.with_shards(rows.limit(0), "doc_id", rows["size"], "placed").count() == 0
 
 
+def test_document_shards_hold_whole_documents(odd, spark, tmp_path):
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in shards.document_shards(spark, str(tmp_path)).collect()}
+    (files,) = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/gridstats/document-shards-*/files")
+    assert sorted(map(str, spark.read.parquet(files).select(odd.columns).collect())) == sorted(map(str, odd.collect()))
+    sizes = {k: len(t.encode()) for k, t in texts_of(odd).items()}
+    assert {k: r.n_bytes for k, r in found.items()} == sizes
+    assert {(r.shard, r.depth, r.shard_bytes, r.shard_rows) for r in found.values()} == {("", 0, sum(sizes.values()), len(sizes))}
+
+
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    rows = spark.range(500).selectExpr("id doc_id", "100 size", "2 shard")
+    shards.write_shards(rows, str(tmp_path / "s"), "doc_id", rows["size"], limit=9000)
+    back = spark.read.parquet(str(tmp_path / "s")).toPandas()
+    assert sorted(back.doc_id) == list(range(500)) and set(back["shard"]) == {2}
+    assert back.groupby("shard_", observed=True)["size"].sum().max() <= 9000
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates(odd, words):
     sets = {}
