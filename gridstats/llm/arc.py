@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ FIELDS = {
     b"1": ("url", "ip", "date", "mime", "length"),
     b"2": ("url", "ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length"),
 }
+EMPTY_LINE = re.compile(rb"\n\r?\n")
 
 
 @dataclass
@@ -29,6 +31,13 @@ class ArcRecord:
         return None if at < 0 else self.head[at + len(start) - 1 :].split(b"\n", 1)[0].strip().decode("latin-1")
 
 
+def split_head(content: bytes) -> tuple[bytes, bytes]:
+    """The head of an HTTP response with its first empty line, and the payload; lines end with or without a carriage return."""
+    blank = EMPTY_LINE.search(content)
+    at = blank.end() if blank else len(content)
+    return content[:at], content[at:]
+
+
 def read_arc(data: bytes) -> Iterator[ArcRecord]:
     """Records of one archive, without its version block.
 
@@ -55,6 +64,6 @@ def read_arc(data: bytes) -> Iterator[ArcRecord]:
             raise ValueError(f"broken ARC record at byte {at}")
         named = dict(zip(fields, (v.decode("utf-8", "replace") for v in values)))
         content = data[end + 1 : end + 1 + int(values[-1])]
-        head, blank, body = content.partition(b"\r\n\r\n") if content.startswith(b"HTTP/") else (b"", b"", content)
-        yield ArcRecord(at, named["url"], named["ip"], named["date"], named["mime"], head + blank, body)
+        head, body = split_head(content) if content.startswith(b"HTTP/") else (b"", content)
+        yield ArcRecord(at, named["url"], named["ip"], named["date"], named["mime"], head, body)
         at = end + 1 + len(content)

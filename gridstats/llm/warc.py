@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ._common import filesystem, store, tasks
-from .arc import read_arc
+from .arc import read_arc, split_head
 
 #: Payloads below this size are stored every time.
 REVISIT_BYTES = 1000
@@ -149,8 +149,8 @@ def read_warc(names: DataFrame, path: str, key_header: str) -> DataFrame:
             for name in batch["name"].to_pylist():
                 with files.open_input_file(f"{folder}/{name}") as file:
                     for h, block in parse_warc(file):
-                        head, _, payload = block.partition(b"\r\n\r\n") if "application/http" in h["content-type"] else (b"", b"", block)
-                        number = next((int(x.split(b":")[1]) for x in head.split(b"\r\n") if x.lower().startswith(header)), None)
+                        head, payload = split_head(block) if "application/http" in h["content-type"] else (b"", block)
+                        number = next((int(x.split(b":")[1]) for x in head.split(b"\n") if x.lower().startswith(header)), None)
                         other = h.get("warc-refers-to")
                         yield h["warc-record-id"].strip("<>"), number, h["warc-type"], h["warc-payload-digest"].removeprefix("sha1:"), other and other.strip("<>"), len(payload)
 

@@ -219,20 +219,21 @@ def test_exact_search(spark):
     assert found == expected
 
 
-def arc(version, *records):
+def arc(version, *records, newline="\r\n"):
     """A made-up archive of either version."""
     about = f"{version} 0 test\nfields\n".encode()
     out = f"filedesc://t.arc 0.0.0.0 20240101 text/plain {len(about)}\n".encode() + about
     more = "200 - - 0 t.arc " if version == 2 else ""
     for number, body in records:
-        content = f"HTTP/1.1 200 OK\r\nX-Number: {number}\r\n\r\n".encode() + body
+        content = f"HTTP/1.1 200 OK{newline}X-Number: {number}{newline}{newline}".encode() + body
         out += f"http://a.invalid/a b 192.0.2.1 2024013 text/html {more}{len(content)}\n".encode() + content + b"\n"
     return out
 
 
-def test_archives_keep_equal_payloads_once(spark, tmp_path):
-    same, small = b"s" * 1000, b"small"
-    rows = [("one", arc(1, (1, same), (2, small), (3, b""))), ("two", arc(2, (4, same), (5, small), (6, same))), ("none", b"")]
+@pytest.mark.parametrize("newline", ["\r\n", "\n"])
+def test_archives_keep_equal_payloads_once(spark, tmp_path, newline):
+    same, small = b"s\r\n\r\n" * 200, b"small"
+    rows = [("one", arc(1, (1, same), (2, small), (3, b""), newline=newline)), ("two", arc(2, (4, same), (5, small), (6, same), newline=newline)), ("none", b"")]
     found = warc.convert(spark.createDataFrame(rows, "path string, content binary"), str(tmp_path / "w"), "X-Number")
     shown = {r.key: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in found.collect()}
     full = hashlib.sha1(same).hexdigest()
