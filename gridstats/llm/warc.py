@@ -7,6 +7,7 @@ the others become revisit records that name it.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
@@ -138,7 +139,11 @@ def parse_warc(file) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_warc(names: DataFrame, path: str, key_header: str) -> DataFrame:
-    """Records of WARC files: record_id, key, record_type, payload_digest, refers_to and the stored payload bytes."""
+    """Records of WARC files: record_id, key, record_type, payload_digest, refers_to and the stored payload bytes.
+
+    The payload of each response is hashed; one that doesn't fit the digest in
+    its header, in hexadecimal or base 32, is an error.
+    """
     columns = ["record_id", "key", "record_type", "payload_digest", "refers_to", "stored_bytes"]
     schema = pa.schema(list(zip(columns, [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()])))
 
@@ -151,8 +156,13 @@ def read_warc(names: DataFrame, path: str, key_header: str) -> DataFrame:
                     for h, block in parse_warc(file):
                         head, payload = split_head(block) if "application/http" in h["content-type"] else (b"", block)
                         number = next((int(x.split(b":")[1]) for x in head.split(b"\n") if x.lower().startswith(header)), None)
-                        other = h.get("warc-refers-to")
-                        yield h["warc-record-id"].strip("<>"), number, h["warc-type"], h["warc-payload-digest"].removeprefix("sha1:"), other and other.strip("<>"), len(payload)
+                        other, digest = h.get("warc-refers-to"), h["warc-payload-digest"].removeprefix("sha1:")
+                        if h["warc-type"] == "response":
+                            found = hashlib.sha1(payload)
+                            if digest not in (found.hexdigest(), base64.b32encode(found.digest()).decode()):
+                                raise ValueError(f"damaged payload of {h['warc-record-id']} in {name}")
+                            digest = found.hexdigest()
+                        yield h["warc-record-id"].strip("<>"), number, h["warc-type"], digest, other and other.strip("<>"), len(payload)
 
     spread = names.repartition(tasks(names.sparkSession), "name")
     return spread.mapInArrow(lambda batches: _batches(rows(batches), schema), "record_id string, key long, record_type string, payload_digest string, refers_to string, stored_bytes long")
@@ -161,10 +171,11 @@ def read_warc(names: DataFrame, path: str, key_header: str) -> DataFrame:
 def convert(archives: DataFrame, path: str, key_header: str) -> DataFrame:
     """Convert ARC archives to WARC files below ``path`` and return what the files hold per record.
 
-    A revisit has the payload size and the key of the record that it refers to.
+    A revisit has the payload size, the digest and the key of the record that it refers to.
     """
     found = store(read_warc(write_warc(arc_records(archives, key_header), path), path, key_header), path, "records")
-    full = found.where("record_type = 'response'").select(F.col("record_id").alias("original"), F.col("key").alias("refers_key"), F.col("stored_bytes").alias("full_bytes"))
+    full = found.where("record_type = 'response'").select(F.col("record_id").alias("original"), F.col("key").alias("refers_key"), F.col("stored_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest"))
+    digest = F.when(F.col("record_type") == "revisit", F.col("full_digest")).otherwise(F.col("payload_digest"))
     return found.join(full, F.col("refers_to") == F.col("original"), "left").select(
-        "key", F.coalesce("full_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.col("refers_key").alias("refers_to")
+        "key", F.coalesce("full_bytes", "stored_bytes").alias("payload_bytes"), digest.alias("payload_digest"), "record_type", F.col("refers_key").alias("refers_to")
     )

@@ -241,6 +241,15 @@ def test_archives_keep_equal_payloads_once(spark, tmp_path, newline):
     assert shown[2] == shown[5] == (5, hashlib.sha1(small).hexdigest(), "response", None) and shown[3][0] == 0
 
 
+def test_damaged_payload_is_an_error(spark, tmp_path):
+    # A made-up record whose payload was changed after its digest was taken.
+    about = {"record_id": "urn:a", "refers_to": None, "date": "2024-01-01T00:00:00Z", "url": "http://a.invalid/", "mime": "text/plain"}
+    record = warc._record(about | {"head": b"HTTP/1.1 200 OK\n\n", "payload": b"changed", "digest": hashlib.sha1(b"payload").hexdigest()})
+    (tmp_path / "a.warc").write_bytes(record)
+    with pytest.raises(Exception, match="damaged payload"):
+        warc.read_warc(spark.createDataFrame([("a.warc",)], "name string"), str(tmp_path), "X-Number").collect()
+
+
 def test_cut_off_archive_is_an_error():
     with pytest.raises(ValueError):
         list(read_arc(arc(1, (1, b"payload"))[:-4]))
