@@ -196,11 +196,21 @@ def _across(keys: DataFrame, roots: DataFrame, minima: DataFrame, sets: DataFram
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents but for near duplicates, of which the one with the smallest id stays; columns as they were."""
-    found = near_duplicates(docs, words, percent, key, text)
-    gone = fresh(docs, "gone")
-    extra = found.where("doc_id <> component_id").select(F.col("doc_id").alias(gone)).distinct()
-    return docs.join(extra, F.col(key) == F.col(gone), "left_anti")
+    """The documents but for near duplicates, of which the row with the smallest id stays; columns as they were.
+
+    Rows are told apart by a number of their own, so ids may repeat or be
+    missing; a row without an id stays only if no near duplicate has one.
+    """
+    row, gone = fresh(docs, "row"), fresh(docs, "gone")
+    # Stored, so that a row has the same number each time it is read.
+    numbered = store(docs.withColumn(row, F.monotonically_increasing_id()), scratch(docs, "numbered"), "rows")
+    found = near_duplicates(numbered, words, percent, row, text)
+    found = store(found.select(F.col("doc_id").alias(gone), "component_id"), scratch(docs, "row-groups"), "rows")
+    ids = numbered.select(F.col(row).alias("of"), F.col(key).alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "of"))["of"]
+    kept = found.join(ids, F.col(gone) == F.col("of")).groupBy("component_id").agg(first.alias("kept"))
+    extra = found.join(kept.select("kept"), F.col(gone) == F.col("kept"), "left_anti").select(gone)
+    return numbered.join(extra, F.col(row) == F.col(gone), "left_anti").drop(row)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

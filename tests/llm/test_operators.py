@@ -274,3 +274,10 @@ def test_filters_keep_all_columns(odd, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.keep_good(odd, labels).schema == odd.schema
     assert neardup.keep_one_of_each(odd).schema == odd.schema
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (2, three), (3, three), (3, four), (4, None), (4, None)]
+    kept = neardup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, one), (None, two), (2, three), (3, four), (4, None), (4, None)]))
