@@ -43,6 +43,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Folders that this process named with work_dir.
+_made: set[str] = set()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/gridstats/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/gridstats/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a work folder, or a folder within one, that no result reads any more.
+
+    Only folders that came from :func:`work_dir` in this process are accepted.
+    """
+    if ".." in folder.split("/") or not any(f"{folder}/".startswith(f"{made}/") for made in _made):
+        raise ValueError(f"not a work folder of this process: {folder}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
