@@ -29,6 +29,15 @@ def store(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Up to so many numbers of rows are sent to every task; more are shuffled.
+SENDABLE_ROWS = 4_000_000
+
+
+def sendable(ids: DataFrame) -> DataFrame:
+    """A stored table of row numbers, to be broadcast if it is small enough, so that texts needn't move to be joined with it."""
+    return F.broadcast(ids) if ids.count() <= SENDABLE_ROWS else ids
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Have the files of finished shuffles deleted now: Spark does that when the driver collects garbage."""
     gc.collect()

@@ -160,46 +160,69 @@ def _minimise(moves: list[list[int]], kinds: list[tuple[int, ...]]) -> list[int]
 
 
 class Rules:
-    """All rules in one automaton for the scan, and per rule one each way for the extent of a match."""
+    """All rules in one automaton for the scan; per rule one to search on its own, and one each way for the extent of a match."""
 
     def __init__(self, patterns: list[str]) -> None:
-        joint, ends, starts = Graph(), {}, []
-        self.forward, self.backward = [], []
-        root = joint.state()
-        joint.edges[root].append((ALL, root))
-        for kind, pattern in enumerate(patterns):
+        self.joint = _searching(patterns)
+        self.single, self.forward, self.backward = [], [], []
+        for pattern in patterns:
             parsed = _parser.parse(pattern)
-            head = joint.state()
-            joint.empty[root].append(head)
-            ends[joint.add(parsed, head)] = kind
+            self.single.append(_searching([pattern]))
             own = Graph()
             a = own.state()
             b = own.add(parsed, a)
             self.forward.append(determinise(own, own.closure({a}), {b: 0}))
             back = own.reversed()
             self.backward.append(determinise(back, back.closure({b}), {a: 0}))
-        self.joint = determinise(joint, joint.closure({root}), ends)
 
     def spans(self, data: bytes) -> list[tuple[int, int, int]]:
         """(kind, start, end) of the leftmost longest matches of each rule, not overlapping within a rule.
 
         One pass over the bytes finds where matches end. It relies on a match
-        never starting inside an unfinished match of the same rule.
+        never starting inside an unfinished match of the same rule. The joint
+        automaton also follows what starts inside a finished match. Once that
+        ends somewhere, the rule is searched on its own from the end of its
+        last match on, so each byte is read a fixed number of times.
         """
         rows, accepting, state = self.joint.rows, self.joint.accepting, self.joint.start
         done, found = [0] * len(self.forward), []
+        alone: dict[int, tuple[int, int]] = {}  # rule -> its state and how far it has read
         for at, byte in enumerate(data):
             state = rows[state][byte]
             if state >= accepting:
                 for kind in self.joint.kinds[state]:
-                    if at >= done[kind]:
-                        start = _longest(self.backward[kind], data[done[kind] : at + 1][::-1])
-                        if start:
-                            start = at + 1 - start
-                            done[kind] = end = start + _longest_from(self.forward[kind], data, start)
-                            found.append((kind, start, end))
+                    if at < done[kind] or (kind in alone and not self._ends_alone(kind, data, at, alone)):
+                        continue
+                    start = _longest(self.backward[kind], data[done[kind] : at + 1][::-1])
+                    if start:
+                        start = at + 1 - start
+                        done[kind] = end = start + _longest_from(self.forward[kind], data, start)
+                        found.append((kind, start, end))
+                        alone.pop(kind, None)
+                    else:
+                        alone[kind] = self.single[kind].start, done[kind]
         return found
 
+    def _ends_alone(self, kind: int, data: bytes, at: int, alone: dict[int, tuple[int, int]]) -> bool:
+        """Read on to ``at``; whether a match that started after the last one ends there."""
+        machine, (state, upto) = self.single[kind], alone[kind]
+        for i in range(upto, at + 1):
+            state = machine.rows[state][data[i]]
+        alone[kind] = state, at + 1
+        return state >= machine.accepting
+
+
+def _searching(patterns: list[str]) -> Automaton:
+    """One automaton that finds the ends of all matches of all patterns, wherever they start."""
+    graph, ends = Graph(), {}
+    root = graph.state()
+    graph.edges[root].append((ALL, root))
+    for kind, pattern in enumerate(patterns):
+        head = graph.state()
+        graph.empty[root].append(head)
+        ends[graph.add(_parser.parse(pattern), head)] = kind
+    return determinise(graph, graph.closure({root}), ends)
+
 
 def _longest(machine: Automaton, data: bytes) -> int:
     return _longest_from(machine, data, 0)

@@ -14,7 +14,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ._common import free_shuffles, fresh, raw_texts, scratch, slices, store, table
+from ..session import discard
+from ._common import free_shuffles, fresh, raw_texts, scratch, sendable, slices, store, table
 from .graph import components
 
 #: With groups of 3 minima and 12 groups on each side, a pair of similarity 0.8 is missed once in about 2,700 times.
@@ -25,7 +26,10 @@ PERCENT = 80
 SHINGLE_BYTES = 5
 REMEMBERED = 200_000
 
-SETS = "doc_id long, n_shingles long, same long, same2 long, first array<long>, second array<int>, shingles binary"
+#: Shingles that at most so many of the documents in question have count as rare.
+RARE = 64
+
+SKETCHES = "doc_id long, n_shingles long, same long, same2 long, first array<long>, second array<int>"
 
 _rng = np.random.default_rng(7)
 FACTORS = _rng.integers(0, 1 << 63, 2 * GROUPS * GROUP_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -69,8 +73,8 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """Shingle set and minima of each document that has words."""
+def _sketches(docs: DataFrame, size: int) -> DataFrame:
+    """Size, digest and minima of the shingle set of each document that has words."""
 
     def build(batches):
         hashes = WordHashes()
@@ -81,13 +85,27 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                 if len(shingles):
                     minima = _minima(shingles).view(np.int64)
                     whole = np.frombuffer(xxhash.xxh3_128_digest(shingles.tobytes()), np.int64)
-                    tail = (shingles >> np.uint64(64 - 8 * SHINGLE_BYTES)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES]
-                    rows.append((doc, len(shingles), whole[0], whole[1], minima[:GROUPS], minima[GROUPS:].astype(np.int32), tail.tobytes()))
-            kinds = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-            names = ["doc_id", "n_shingles", "same", "same2", "first", "second", "shingles"]
-            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [[]] * 7, kinds)], names)
+                    rows.append((doc, len(shingles), whole[0], whole[1], minima[:GROUPS], minima[GROUPS:].astype(np.int32)))
+            kinds = [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.list_(pa.int32())]
+            names = ["doc_id", "n_shingles", "same", "same2", "first", "second"]
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [[]] * 6, kinds)], names)
+
+    return docs.mapInArrow(build, SKETCHES)
 
-    return docs.mapInArrow(build, SETS)
+
+def _sets(docs: DataFrame, size: int) -> DataFrame:
+    """The shingle sets themselves, as the leading bytes of their hashes."""
+
+    def build(batches):
+        hashes = WordHashes()
+        for batch in slices(batches):
+            packed = []
+            for text in raw_texts(batch["text"]):
+                shingles = shingle_set(text.lower().split(), size, hashes)
+                packed.append((shingles >> np.uint64(64 - 8 * SHINGLE_BYTES)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes())
+            yield pa.record_batch([batch["doc_id"], pa.array(packed, pa.binary())], ["doc_id", "shingles"])
+
+    return docs.mapInArrow(build, "doc_id long, shingles binary")
 
 
 def _numbers(packed: bytes) -> np.ndarray:
@@ -114,103 +132,151 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(confirm, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id) of each document with words, linked at ``percent`` similarity or more.
+def _shared_keys(nodes: DataFrame) -> DataFrame:
+    """(key, node, hub) for each table key that several nodes have.
+
+    Keys are counted by an aggregate and found again by a join, both of which
+    Spark can split, so the members of a large group never meet in one task.
+    """
+    first = nodes.select(F.col("doc_id").alias("node"), F.posexplode("first").alias("i", "u"))
+    often = first.groupBy("i", "u").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = first.join(often, ["i", "u"]).join(nodes.select(F.col("doc_id").alias("node"), "second"), "node")
+    keyed = shared.select("node", "i", "u", F.posexplode("second").alias("j", "v")).select(F.xxhash64("i", "u", "j", "v").alias("key"), "i", "node")
+    hubs = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("i", "node"), "node"))["node"].alias("hub")).where("n > 1")
+    return keyed.join(hubs, "key").select("key", "node", "hub")
+
+
+def _components(docs: DataFrame, row: str, text: str, words: int, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, component_id) of each row with words, by its number ``row``; ``docs`` is read twice.
 
-    Documents of equal sets are one node, named by its smallest id. Where a
-    key is shared, each node is compared with one member per first group, and
-    afterwards with all members that are still in another component, so that
-    groups of near copies don't meet pair by pair. Rows without an id take no
-    part; of rows with one id the largest set and smallest component count.
+    Rows of equal sets are one node, named by the smallest. Where a key is
+    shared, each node is compared with one member per first group, and
+    afterwards with those members in other components that its shingles don't
+    rule out, so that groups of near copies don't meet pair by pair.
     """
-    folder = scratch(docs, "near-duplicates")
-    sets = store(_sets(docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null"), words), folder, "sets")
-    classes = store(sets.groupBy("same", "same2").agg(F.min("doc_id").alias("node")), folder, "classes")
-    nodes = sets.select("doc_id", "n_shingles", "same", "same2", "first", "second").join(classes.select(F.col("node").alias("doc_id"), "same", "same2"), ["doc_id", "same", "same2"], "left_semi").dropDuplicates(["doc_id", "same", "same2"])
-
-    first = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "second", F.posexplode("first").alias("i", "u"))
-    shared = first.withColumn("n", F.count("*").over(Window.partitionBy("i", "u"))).where("n > 1")
-    keyed = shared.select("node", "n_shingles", "i", "u", F.posexplode("second").alias("j", "v"))
-    in_key = Window.partitionBy("i", "u", "j", "v")
-    hub = F.min(F.struct(F.xxhash64("i", "node"), "node")).over(in_key)["node"]
-    keys = keyed.withColumn("hub", hub).withColumn("n", F.count("*").over(in_key)).where("n > 1")
-    keys = store(keys.select(F.xxhash64("i", "u", "j", "v").alias("key"), "node", "n_shingles", "hub", "i", "j"), folder, "keys")
-
-    # Most documents share no key; from here on only the sets of the others are moved.
-    active = sets.select("doc_id", "shingles").join(keys.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi")
-    active = store(active, folder, "active-sets")
-    free_shuffles(docs.sparkSession)
+    spark, folder = docs.sparkSession, scratch(docs, "near-duplicates")
+    texts = docs.select(F.col(row).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    sketches = store(_sketches(texts, words), folder, "sketches")
+    classes = store(sketches.groupBy("same", "same2").agg(F.min("doc_id").alias("node")), folder, "classes")
+    nodes = sketches.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    keys = store(_shared_keys(nodes), folder, "keys")
+    free_shuffles(spark)
+
+    # Most documents share no key; only the others' shingles are ever stored or moved.
+    active = sendable(store(keys.select(F.col("node").alias("doc_id")).distinct(), folder, "active"))
+    sets = store(_sets(texts.join(active, "doc_id", "left_semi"), words), folder, "sets")
     near = keys.where("node <> hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-    links = store(_confirmed(near, active, percent), folder, "links")
-    free_shuffles(docs.sparkSession)
+    links = store(_confirmed(near, sets, percent), folder, "links")
+    free_shuffles(spark)
     roots = components(links, folder, "parts")
 
-    late = _across(keys, roots, nodes.select("doc_id", "first", "second"), active, percent, folder)
-    more = store(_confirmed(late, active, percent), folder, "more-links")
+    more = store(_confirmed(_across(keys, roots, sets, percent, folder), sets, percent), folder, "more-links")
     every = components(links.unionByName(more), folder, "components") if not more.isEmpty() else roots
 
-    members = sets.select("doc_id", "n_shingles", "same", "same2").join(classes, ["same", "same2"])
+    members = sketches.select("doc_id", "n_shingles", "same", "same2").join(classes, ["same", "same2"])
     placed = members.join(every.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
-    return placed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("root", "node")).alias("component_id"))
+    found = store(placed.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id")), scratch(docs, "components"), "rows")
+    discard(spark, folder)
+    free_shuffles(spark)
+    return found
 
 
-def _own_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(owner, own): how many shingles each of ``nodes`` shares with none of the others."""
+def _across(keys: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs that share a key, are in different components and can be similar enough, each once.
+
+    Shingles that at most RARE of these nodes have are rare. Similar sets share
+    one of the first rare shingles of each, rarest first, or else so many
+    common ones that both have enough of them. The first kind of pair is found
+    by shingle, RARE for each at most. The second is found by key, and there
+    are few: members of a group of near copies that were edited in different
+    places lack too many of the common shingles.
+    """
+    placed = keys.select("key", "node").join(roots.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    held = placed.groupBy("key", "root").agg(F.count("*").alias("n"))
+    mixed = held.groupBy("key").agg(F.count("*").alias("roots"), F.max(F.struct("n", "root"))["root"].alias("main")).where("roots > 1")
+    here = store(placed.join(mixed.select("key", "main"), "key"), folder, "mixed-keys")
+    nodes = here.select("node", "root").distinct()
+    codes = store(_exploded(sets.join(nodes, F.col("doc_id") == F.col("node"), "left_semi")), folder, "codes")
+
+    counts = codes.groupBy("code").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+    rare = store(codes.join(counts, "code"), folder, "rare")
+    # Without `spare` + 1 of its shingles, what is left of a set is too small to be shared.
+    spare = F.floor(F.col("size") * (100 - percent) / 100)
+    order = Window.partitionBy("node").orderBy("n", "code")
+    first = rare.withColumn("at", F.row_number().over(order)).where((F.col("at") <= spare + 1) & (F.col("n") > 1)).join(nodes, "node").select("node", "root", "code")
+    x, y = first.alias("x"), first.alias("y")
+    by_shingle = x.join(y, (F.col("x.code") == F.col("y.code")) & (F.col("x.node") > F.col("y.node")) & (F.col("x.root") != F.col("y.root")))
+
+    sizes = codes.groupBy("node").agg(F.max("size").alias("size"))
+    common = sizes.join(rare.groupBy("node").agg(F.count("*").alias("rare")), "node", "left").select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common"))
+    able = here.join(common.where(100 * F.col("common") >= percent * F.col("size")), "node")
+    # Only nodes outside the largest component of a key look for partners there.
+    x, y = able.where("root <> main").alias("x"), able.alias("y")
+    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.node") > F.col("y.node"))
+    most = F.least("x.common", "y.common")
+    enough = 100 * most >= percent * (F.col("x.size") + F.col("y.size") - most)
+    by_key = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & once & enough)
+    pair = [F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")]
+    return by_shingle.select(*pair).unionByName(by_key.select(*pair)).distinct()
+
+
+def _exploded(sets: DataFrame) -> DataFrame:
+    """(node, size, code) for every distinct shingle of each set."""
 
     def split(batches):
         for batch in slices(batches):
             for node, packed in zip(batch["doc_id"].to_pylist(), batch["shingles"]):
                 codes = np.unique(_numbers(packed.as_py())).view(np.int64)
-                yield pa.record_batch([pa.array(np.full(len(codes), node)), pa.array(codes)], ["node", "code"])
+                yield pa.record_batch([pa.array(np.full(len(codes), node)), pa.array(np.full(len(codes), len(codes))), pa.array(codes)], ["node", "size", "code"])
 
-    codes = sets.select("doc_id", "shingles").join(nodes, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(split, "node long, code long")
-    single = codes.groupBy("code").agg(F.min("node").alias("owner"), F.max("node").alias("last")).where("owner = last")
-    return single.groupBy("owner").agg(F.count("*").alias("own"))
+    return sets.mapInArrow(split, "node long, size long, code long")
 
 
-def _across(keys: DataFrame, roots: DataFrame, minima: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Pairs that share a key, are in different components and can be similar enough, each once.
+def _told_apart(docs: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """``docs`` and the column that numbers its rows: ``key`` if it does, else a new one."""
+    whole = docs.schema[key].dataType.simpleString() in ("int", "bigint")
+    if whole and docs.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).isEmpty():
+        return docs, key
+    row = fresh(docs, "row")
+    # Stored, so that a row has the same number each time it is read.
+    return store(docs.withColumn(row, F.monotonically_increasing_id()), scratch(docs, "numbered"), "rows"), row
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, n_shingles, component_id) of each document with words, linked at ``percent`` similarity or more.
 
-    In every key the component that is largest overall is the main one; only
-    nodes outside it look for partners. What a node shares with no other one
-    can't be in an intersection, which rules out most pairs of a group whose
-    members were each edited in other places.
+    Documents without text or words are left out, and so are rows without an
+    id. ``component_id`` is the smallest id that links lead to. Of rows with
+    one id the largest set and the smallest component count.
     """
-    placed = keys.join(roots.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").drop("of").withColumn("root", F.coalesce("root", "node"))
-    sizes = roots.groupBy("root").agg(F.count("*").alias("size")).withColumnRenamed("root", "r")
-    sized = placed.join(sizes, F.col("root") == F.col("r"), "left").drop("r").withColumn("size", F.coalesce("size", F.lit(0)))
-    mixed = sized.groupBy("key").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    here = store(placed.join(mixed.select("key", "main"), "key"), folder, "mixed-keys")
-    own = store(_own_shingles(sets, here.select("node").distinct()), folder, "own")
-    known = here.join(own, F.col("node") == F.col("owner"), "left").withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
-    known = known.where(100 * F.col("common") >= percent * F.col("n_shingles")).drop("owner", "own")
-    known = known.join(minima, F.col("node") == F.col("doc_id")).drop("doc_id")
-    x, y = known.where("root <> main").alias("x"), known.alias("y")
-    alike = lambda name: F.array_position(F.zip_with(F.col(f"x.{name}"), F.col(f"y.{name}"), lambda p, q: p == q), F.lit(True)) - 1
-    most = F.least("x.common", "y.common")
-    able = 100 * most >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - most)
-    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
-    # A pair may share many keys; it counts in the first of them.
-    pair = (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & once & able & (alike("first") == F.col("x.i")) & (alike("second") == F.col("x.j"))
-    return x.join(y, pair).select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
+    docs, row = _told_apart(docs.select(key, text).where(F.col(key).isNotNull()), key)
+    found = _components(docs, row, text, words, percent)
+    if row == key:
+        return found
+    named = found.join(docs.select(F.col(row).alias("of"), F.col(key).alias("id")), F.col("doc_id") == F.col("of"))
+    lowest = named.groupBy(F.col("component_id").alias("part")).agg(F.min("id").alias("lowest"))
+    placed = named.join(lowest, F.col("component_id") == F.col("part")).groupBy("id")
+    return placed.agg(F.max("n_shingles").alias("n_shingles"), F.min("lowest").alias("component_id")).withColumnRenamed("id", "doc_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents but for near duplicates, of which the row with the smallest id stays; columns as they were.
 
-    Rows are told apart by a number of their own, so ids may repeat or be
-    missing; a row without an id stays only if no near duplicate has one.
+    Ids may repeat or be missing; a row without an id stays only if no near
+    duplicate has one. Rows without text or words all stay.
     """
-    row, gone = fresh(docs, "row"), fresh(docs, "gone")
-    # Stored, so that a row has the same number each time it is read.
-    numbered = store(docs.withColumn(row, F.monotonically_increasing_id()), scratch(docs, "numbered"), "rows")
-    found = near_duplicates(numbered, words, percent, row, text)
-    found = store(found.select(F.col("doc_id").alias(gone), "component_id"), scratch(docs, "row-groups"), "rows")
-    ids = numbered.select(F.col(row).alias("of"), F.col(key).alias("id"))
-    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "of"))["of"]
-    kept = found.join(ids, F.col(gone) == F.col("of")).groupBy("component_id").agg(first.alias("kept"))
-    extra = found.join(kept.select("kept"), F.col(gone) == F.col("kept"), "left_anti").select(gone)
-    return numbered.join(extra, F.col(row) == F.col(gone), "left_anti").drop(row)
+    docs, row = _told_apart(docs, key)
+    found = _components(docs, row, text, words, percent)
+    extra = found.where("doc_id <> component_id")
+    if row != key:
+        ids = docs.select(F.col(row).alias("of"), F.col(key).alias("id"))
+        first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "of"))["of"]
+        kept = found.join(ids, F.col("doc_id") == F.col("of")).groupBy("component_id").agg(first.alias("kept"))
+        extra = found.join(kept.select("kept"), F.col("doc_id") == F.col("kept"), "left_anti")
+    gone = fresh(docs, "gone")
+    extra = sendable(store(extra.select(F.col("doc_id").alias(gone)), scratch(docs, "near-copies"), "rows"))
+    left = docs.join(extra, F.col(row) == F.col(gone), "left_anti")
+    return left if row == key else left.drop(row)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

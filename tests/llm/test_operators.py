@@ -6,6 +6,7 @@ import io
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -85,6 +86,15 @@ def test_secrets_match_plain_expressions():
         assert [s for s in secrets.find_secrets(data) if s[0] in secrets.BASE] == sorted(found, key=lambda s: (s[1], secrets.BASE.index(s[0])))
 
 
+@pytest.mark.parametrize("start", ['"token":"secret:', "secret=tokentoken=", "token=a secret:"])
+def test_long_runs_take_time_in_proportion(start):
+    # Made up: what could be a second secret starts inside the first one.
+    began, data = time.monotonic(), start.encode() + b"x" * 1_000_000
+    assign = re.compile(rb"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    assert secrets.find_secrets(data) == [("assign", *m.span()) for m in assign.finditer(data) if len(m[1]) >= 6]
+    assert time.monotonic() - began < 20
+
+
 def test_masking_keeps_the_rest(spark):
     # A made-up credential.
     df = spark.createDataFrame([(1, "é token=abcdef123 end"), (2, None), (3, "clean")], "doc_id long, text string")
@@ -205,6 +215,25 @@ def test_near_duplicates(odd, words):
     assert found == {k: (len(sets[k]), root[k]) for k in root}
 
 
+def test_pairs_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    # Each made-up copy has other words replaced, so many are alike only through the others.
+    rng, confirmed, compared = random.Random(9), neardup._confirmed, []
+    monkeypatch.setattr(neardup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+
+    def pairs(count):
+        base, rows = [f"w{i}" for i in range(150)], []
+        for i in range(count):
+            words = list(base)
+            for at in rng.sample(range(150), rng.randint(0, 12)):
+                words[at] = f"v{rng.randrange(10**6)}"
+            rows.append((i, " ".join(words)))
+        compared.clear()
+        neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2)
+        return sum(compared)
+
+    assert pairs(800) < 3 * pairs(400)
+
+
 def test_exact_search(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(0, 128, (900, 24)).astype(int)
