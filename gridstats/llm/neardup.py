@@ -133,7 +133,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_keys(nodes: DataFrame) -> DataFrame:
-    """(key, node, hub) for each table key that several nodes have.
+    """(key, i, j, node, hub) for each table key that several nodes have; it joins groups i and j.
 
     Keys are counted by an aggregate and found again by a join, both of which
     Spark can split, so the members of a large group never meet in one task.
@@ -141,9 +141,9 @@ def _shared_keys(nodes: DataFrame) -> DataFrame:
     first = nodes.select(F.col("doc_id").alias("node"), F.posexplode("first").alias("i", "u"))
     often = first.groupBy("i", "u").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     shared = first.join(often, ["i", "u"]).join(nodes.select(F.col("doc_id").alias("node"), "second"), "node")
-    keyed = shared.select("node", "i", "u", F.posexplode("second").alias("j", "v")).select(F.xxhash64("i", "u", "j", "v").alias("key"), "i", "node")
+    keyed = shared.select("node", "i", "u", F.posexplode("second").alias("j", "v")).select(F.xxhash64("i", "u", "j", "v").alias("key"), "i", "j", "node")
     hubs = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("i", "node"), "node"))["node"].alias("hub")).where("n > 1")
-    return keyed.join(hubs, "key").select("key", "node", "hub")
+    return keyed.join(hubs, "key").select("key", "i", "j", "node", "hub")
 
 
 def _components(docs: DataFrame, row: str, text: str, words: int, percent: int) -> DataFrame:
@@ -170,7 +170,7 @@ def _components(docs: DataFrame, row: str, text: str, words: int, percent: int)
     free_shuffles(spark)
     roots = components(links, folder, "parts")
 
-    more = store(_confirmed(_across(keys, roots, sets, percent, folder), sets, percent), folder, "more-links")
+    more = store(_confirmed(_across(keys, roots, nodes, sets, percent, folder), sets, percent), folder, "more-links")
     every = components(links.unionByName(more), folder, "components") if not more.isEmpty() else roots
 
     members = sketches.select("doc_id", "n_shingles", "same", "same2").join(classes, ["same", "same2"])
@@ -181,7 +181,7 @@ def _components(docs: DataFrame, row: str, text: str, words: int, percent: int)
     return found
 
 
-def _across(keys: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+def _across(keys: DataFrame, roots: DataFrame, minima: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Pairs that share a key, are in different components and can be similar enough, each once.
 
     Shingles that at most RARE of these nodes have are rare. Similar sets share
@@ -191,7 +191,7 @@ def _across(keys: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, fo
     are few: members of a group of near copies that were edited in different
     places lack too many of the common shingles.
     """
-    placed = keys.select("key", "node").join(roots.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    placed = keys.drop("hub").join(roots.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select("key", "i", "j", "node", F.coalesce("root", "node").alias("root"))
     held = placed.groupBy("key", "root").agg(F.count("*").alias("n"))
     mixed = held.groupBy("key").agg(F.count("*").alias("roots"), F.max(F.struct("n", "root"))["root"].alias("main")).where("roots > 1")
     here = store(placed.join(mixed.select("key", "main"), "key"), folder, "mixed-keys")
@@ -209,13 +209,17 @@ def _across(keys: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, fo
 
     sizes = codes.groupBy("node").agg(F.max("size").alias("size"))
     common = sizes.join(rare.groupBy("node").agg(F.count("*").alias("rare")), "node", "left").select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common"))
-    able = here.join(common.where(100 * F.col("common") >= percent * F.col("size")), "node")
+    common = common.where(100 * F.col("common") >= percent * F.col("size"))
+    able = here.join(common.join(minima.select(F.col("doc_id").alias("node"), "first", "second"), "node"), "node")
     # Only nodes outside the largest component of a key look for partners there.
     x, y = able.where("root <> main").alias("x"), able.alias("y")
     once = (F.col("y.root") == F.col("y.main")) | (F.col("x.node") > F.col("y.node"))
     most = F.least("x.common", "y.common")
     enough = 100 * most >= percent * (F.col("x.size") + F.col("y.size") - most)
-    by_key = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & once & enough)
+    # A pair may share many keys; it counts in the first of them.
+    alike = lambda name: F.array_position(F.zip_with(F.col(f"x.{name}"), F.col(f"y.{name}"), lambda p, q: p == q), F.lit(True)) - 1
+    here_first = (alike("first") == F.col("x.i")) & (alike("second") == F.col("x.j"))
+    by_key = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & once & enough & here_first)
     pair = [F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")]
     return by_shingle.select(*pair).unionByName(by_key.select(*pair)).distinct()
 
