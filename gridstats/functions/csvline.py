@@ -84,7 +84,7 @@ def field(fields: ColumnOrName, i: int) -> Column:
 def unquote(value: Column) -> Column:
     """Remove the surrounding quotes of a quoted field."""
     quoted = value.startswith('"') & value.endswith('"') & (F.length(value) >= 2)
-    inner = F.regexp_extract(value, r'^"(.*)"$', 1)
+    inner = F.substring(value, F.lit(2), F.length(value) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(value)
 
 

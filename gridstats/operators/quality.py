@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import add_hours, hours_between, hours_in_year, period_label, snapshot_of
 from ..schema import MEASURES, READING_COLUMNS, READINGS_WITH_SOURCE
-from ..session import work_dir
+from ..session import discard, work_dir
 
 #: Range and consistency rules, in report order.
 RULES = ("carbon_negative", "pct_out_of_range", "missing_measure", "method_missing", "zone_country_mismatch")
@@ -256,4 +256,5 @@ def merge_snapshots(spark: SparkSession, readings: DataFrame, table_root: str) -
         merged = spark.read.parquet(f"{staged}/merged")
     writer = merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("month").parquet(table_root)
+    discard(spark, staged)
     return stored_readings(spark, table_root).select(*READING_COLUMNS)

@@ -34,12 +34,13 @@ def _order(measure: str, descending: bool) -> list[Column]:
 def top_k(monthly: DataFrame, measure: str, k: int = 5, descending: bool = True) -> DataFrame:
     """The ``k`` months with the highest (or, with ``descending=False``, lowest) ``measure``.
 
-    Months whose measure is NULL are left out; ties go to the earlier month.
+    Months whose measure is NULL are left out; NaN counts as greater than any
+    number; ties go to the earlier month.
     ``position`` runs from 1 in ranking order.
     """
     if measure not in RANK_MEASURES:
         raise ValueError(f"unknown measure {measure!r}")
-    ranked = monthly.where(F.col(measure).isNotNull() & ~F.isnan(measure))
+    ranked = monthly.where(F.col(measure).isNotNull())
     w = Window.orderBy(*_order(measure, descending))
     return (
         ranked.withColumn("position", F.row_number().over(w).cast("int"))
@@ -57,7 +58,7 @@ def rank_periods(monthly: DataFrame, measure: str) -> DataFrame:
     """Every month ranked by ``measure`` descending, ties by earlier month, from 1."""
     if measure not in RANK_MEASURES:
         raise ValueError(f"unknown measure {measure!r}")
-    ranked = monthly.where(F.col(measure).isNotNull() & ~F.isnan(measure))
+    ranked = monthly.where(F.col(measure).isNotNull())
     w = Window.orderBy(*_order(measure, True))
     return ranked.select(
         F.lit(measure).alias("measure"),
@@ -113,6 +114,7 @@ def ranked_by_series(monthly: DataFrame, keys: list[str], k: int = 5) -> DataFra
                     F.struct(
                         F.lit(m).alias("measure"),
                         F.lit(end).alias("end"),
+                        (~F.isnan(m) if end == "top" else F.isnan(m)).alias("late"),
                         (-F.col(m) if end == "top" else F.col(m)).alias("sort_value"),
                     )
                     for m in RANK_MEASURES
@@ -120,9 +122,9 @@ def ranked_by_series(monthly: DataFrame, keys: list[str], k: int = 5) -> DataFra
                 ]
             )
         ).alias("r"),
-    ).select(*keys, "date", "carbon_intensity", "cfe", "r.measure", "r.end", "r.sort_value")
-    valid = stacked.where(F.col("sort_value").isNotNull() & ~F.isnan("sort_value"))
-    w = Window.partitionBy(*keys, "measure", "end").orderBy("sort_value", "date")
+    ).select(*keys, "date", "carbon_intensity", "cfe", "r.measure", "r.end", "r.late", "r.sort_value")
+    valid = stacked.where(F.col("sort_value").isNotNull())
+    w = Window.partitionBy(*keys, "measure", "end").orderBy("late", "sort_value", "date")
     return (
         valid.withColumn("position", F.row_number().over(w).cast("int"))
         .where(F.col("position") <= k)

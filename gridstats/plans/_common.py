@@ -10,7 +10,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import TIMINGS
-from ..session import checkpoint_root, work_dir
+from ..session import work_dir
 from ..sources.readings import read_readings, read_table, table_path
 
 
@@ -29,9 +29,12 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
 
 
 def computed(df: DataFrame) -> DataFrame:
-    """``df`` worked out once and kept in the session's checkpoint folder, so that writing and returning it share one run."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """A published result worked out once, so that writing and returning it share one run, in the same order.
+
+    For tables with a row per country and period or per run configuration
+    only: they are held by the session itself and leave no files behind.
+    """
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def load_sql(package: str, name: str) -> str:

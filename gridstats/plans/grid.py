@@ -17,6 +17,7 @@ from ..operators import quality as Q
 from ..operators import ranking as R
 from ..operators import series as H
 from ..operators import stats as S
+from ..session import stored, work_dir
 from ..sources.points import deliver
 from ..sources.readings import read_readings, write_csv, write_readings
 from ._common import RunClock, append_timing, computed, load_sql, output_dir, readings_table
@@ -268,7 +269,7 @@ def schedule_flexible_load(spark: SparkSession, tables_dir: str, hours: int = 4)
 def carbon_forecast(spark: SparkSession, tables_dir: str, cutoff: str = "2024-12-01 00:00:00") -> DataFrame:
     """Forecast of every measured zone-hour from ``cutoff`` (UTC) on, learned from the readings before it."""
     readings = readings_table(spark, tables_dir)
-    return forecast.carbon_forecast(readings, computed(forecast.zone_curves(readings, cutoff)), cutoff)
+    return forecast.carbon_forecast(readings, stored(forecast.zone_curves(readings, cutoff), work_dir(spark, "zone-curves")), cutoff)
 
 
 def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

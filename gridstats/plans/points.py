@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import points as P
+from ..session import stored, work_dir
 from ..sources.points import deliver, parse_point_lines
-from ._common import computed, output_dir, table
+from ._common import output_dir, table
 
 DEDUPED_COLUMNS = ["measurement", "tag_set", "time", "field", "value", "written"]
 
@@ -18,8 +19,9 @@ def timing_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_line_protocol(spark: SparkSession, tables_dir: str, out_dir: str | None = None, sender=None) -> DataFrame:
     """Render the timing points as line protocol; executors give them to ``sender`` in batches or write text files."""
-    lines = computed(P.line_protocol(P.timing_points(table(spark, tables_dir, "run_timings"))))
-    deliver(lines, f"{output_dir(spark, 'write_line_protocol', out_dir)}/lines", sender)
+    out = output_dir(spark, "write_line_protocol", out_dir)
+    lines = stored(P.line_protocol(P.timing_points(table(spark, tables_dir, "run_timings"))), work_dir(spark, "sent-lines"))
+    deliver(lines, f"{out}/lines", sender)
     return lines
 
 

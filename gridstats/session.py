@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -54,6 +54,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return folder
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back: it is worked out once, and a lost executor costs no earlier step."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def discard(spark: SparkSession, folder: str) -> None:
     """Delete a work folder, or a folder within one, that no result reads any more.
 

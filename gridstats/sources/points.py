@@ -72,7 +72,7 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
     fields_ok = F.forall("field_kv", lambda kv: (F.size(kv) == 2) & (F.length(F.get(kv, 0)) > 0)) & F.forall(
         "field_vals", lambda s: s["v"].isNotNull()
     )
-    keys = F.transform("tag_kv", lambda kv: F.get(kv, 0))
+    keys = F.transform("tag_kv", lambda kv: _restore(F.get(kv, 0)))
     ok = (
         (F.length("m") > 0)
         & tags_ok

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import csvline as L
 from ..schema import READING_COLUMNS, READINGS_WITH_SOURCE
-from ..session import work_dir
+from ..session import discard, work_dir
 
 #: Reasons a data line is quarantined, in the order they are checked.
 REASONS = ("field_count", "bad_time", "bad_number", "bad_flag")
@@ -111,16 +111,16 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return _keep(c, bad, [F.col(name) for name in _QUARANTINED])
 
 
-def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_lines(lines: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The readings and the quarantined lines of hourly files, parsed once.
 
-    Every data line is classified and stored in the session's shared work
-    folder; both results read that copy.
+    Every data line is classified and stored in ``folder``, by default a new
+    work folder; both results read that copy.
     """
     c = classify(hourly_files(lines))
     reading = F.when(F.col("reason").isNull(), F.struct(*_reading_columns())).alias("reading")
     bad = F.when(F.col("reason").isNotNull(), F.struct(*_QUARANTINED)).alias("bad")
-    path = work_dir(lines.sparkSession, "parsed-lines")
+    path = folder or work_dir(lines.sparkSession, "parsed-lines")
     _keep(c, ~F.col("skipped"), [reading, bad]).write.parquet(path)
     parsed = lines.sparkSession.read.parquet(path)
     return parsed.where("reading is not null").select("reading.*"), parsed.where("bad is not null").select("bad.*")
@@ -177,10 +177,12 @@ def ingest(lines: DataFrame, readings_path: str, quarantine_path: str) -> tuple[
     Both are overwritten, so re-running on the same files gives the same
     tables. Returns both tables read back.
     """
-    parsed, bad = split_lines(lines)
+    folder = work_dir(lines.sparkSession, "parsed-lines")
+    parsed, bad = split_lines(lines, folder)
     # Rows of a country meet before the write, so the number of files doesn't grow with the number of tasks.
     parsed.hint("rebalance", "country").write.mode("overwrite").partitionBy("country").parquet(readings_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
     spark = lines.sparkSession
+    discard(spark, folder)
     readings = spark.read.schema(READINGS_WITH_SOURCE).parquet(readings_path).select(*READING_COLUMNS)
     return readings, spark.read.parquet(quarantine_path)

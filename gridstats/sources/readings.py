@@ -14,6 +14,9 @@ AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
 FORMATS = ("csv", "parquet", "avro")
 
+#: Inside a quoted CSV field a quote is written twice.
+CSV_QUOTES = {"quote": '"', "escape": '"'}
+
 
 def table_path(root: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
@@ -51,7 +54,7 @@ def read_readings(
         raise ValueError(f"unsupported readings format {fmt!r}; expected one of {FORMATS}")
     if fmt == "csv":
         schema = READINGS_WITH_SOURCE if with_source else READINGS
-        return spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE").csv(path_list)
+        return spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE").options(**CSV_QUOTES).csv(path_list)
     if fmt == "parquet":
         df = spark.read.parquet(*path_list)
     else:
@@ -74,7 +77,7 @@ def write_readings(df: DataFrame, path: str, fmt: str, single_file: bool = False
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", "false").csv(path)
+        writer.option("header", "false").options(**CSV_QUOTES).csv(path)
     elif fmt == "parquet":
         writer.parquet(path)
     else:
@@ -91,7 +94,7 @@ def write_csv(df: DataFrame, path: str, header_names: list[str] | None = None, s
     out = df.toDF(*header_names) if header_names else df
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    out.write.mode("overwrite").option("header", "true").options(**CSV_QUOTES).csv(path)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -118,6 +121,7 @@ def read_raw_csv_files(spark: SparkSession, folder: str, name_filter: str = "*ho
         .option("header", "true")
         .option("pathGlobFilter", name_filter)
         .option("recursiveFileLookup", "true")
+        .options(**CSV_QUOTES)
         .csv(folder)
     )
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

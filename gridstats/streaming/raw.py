@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..schema import RAW_LINES, READING_COLUMNS, READINGS_WITH_SOURCE
+from ..session import discard, work_dir
 from ..sources import raw as W
 from .sinks import landed, read_batches, run_to_completion, write_batch
 
@@ -29,9 +30,11 @@ def run_ingest_raw(
     quarantine_root = f"{out_dir}/quarantine"
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        readings, bad = W.split_lines(batch)
+        folder = work_dir(batch.sparkSession, "parsed-lines")
+        readings, bad = W.split_lines(batch, folder)
         write_batch(readings.hint("rebalance", "country"), readings_root, batch_id, partition_by=["country"])
         write_batch(bad, quarantine_root, batch_id)
+        discard(batch.sparkSession, folder)
 
     run_to_completion(
         read_lines_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(ingest_batch),
