@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import forecast
+from ..operators import deliveries, forecast
 from ..operators import points as P
 from ..operators import quality as Q
 from ..operators import ranking as R
@@ -308,3 +308,15 @@ def convert_readings_parquet(spark: SparkSession, tables_dir: str, out_dir: str
 def convert_readings_avro(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return convert_readings(spark, tables_dir, "avro", out_dir)
 
+
+
+def load_new_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the files of all deliveries that the store in ``out_dir`` doesn't have yet.
+
+    Returns, per delivery, country and month, the rows it brought and the
+    monthly means as they stood after it. Later runs with the same ``out_dir``
+    read new files only.
+    """
+    root = f"{output_dir(spark, 'load_new_deliveries', out_dir)}/store"
+    deliveries.load_deliveries(readings_table(spark, tables_dir), root)
+    return deliveries.delivery_report(spark, root)
