@@ -156,7 +156,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> list
     known = labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "doc_id", stats_of("text").alias("stats"))
-    sample = found.where(~failed_base("stats")).orderBy("doc_id").select("quality", "stats.*").toPandas()
+    # Filtered and sorted here: in Spark, either would have the statistics of all documents worked out once more.
+    sample = found.select("quality", "doc_id", "stats.*").toPandas().sort_values("doc_id", ignore_index=True)
+    sample = sample[(sample.n_words >= 50) & (100 * sample.n_repeat_words <= 50 * sample.n_words)]
     x = {k: (sample[a] / np.maximum(sample[b], 1)).to_numpy(float) for k, (a, b) in FEATURES.items()}
     return learn_rules(x, (sample["quality"] == 0).to_numpy())
 
