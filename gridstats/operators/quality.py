@@ -10,13 +10,17 @@ many times therefore never brings its raw rows to a single task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import add_hours, hours_between, hours_in_year, period_label, snapshot_of
 from ..schema import MEASURES, READING_COLUMNS, READINGS_WITH_SOURCE
 from ..session import discard, work_dir
+from ..session import stored as keep
 
 #: Range and consistency rules, in report order.
 RULES = ("carbon_negative", "pct_out_of_range", "missing_measure", "method_missing", "zone_country_mismatch")
@@ -215,46 +219,44 @@ def latest_per_zone_hour(readings: DataFrame) -> DataFrame:
     return picked.select(*[F.col(c) if c in ("zone_id", "ts") else F.col(f"best.{c}").alias(c) for c in READING_COLUMNS])
 
 
-def merge_latest(target: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into ``target`` by (zone_id, ts); a later snapshot wins.
-
-    Re-applying the same updates gives the same table, and an older snapshot
-    never replaces a newer one.
-    """
-    both = updates if target is None else target.unionByName(updates)
-    return latest_per_zone_hour(both)
-
-
-def stored_readings(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The table kept by :func:`merge_snapshots`, with its ``month``; None before the first merge."""
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in READINGS_WITH_SOURCE.fields)
+def stored_months(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame | None:
+    """The table kept by :func:`merge_months`, with its ``month``; None before the first merge."""
     try:
-        return spark.read.schema(f"{fields}, month string").parquet(table_root)
+        return spark.read.schema(T.StructType([*schema.fields, T.StructField("month", T.StringType())])).parquet(table_root)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
-def merge_snapshots(spark: SparkSession, readings: DataFrame, table_root: str) -> DataFrame:
-    """Merge readings of any number of snapshots into a stored table of one row per zone-hour.
+def merge_months(spark: SparkSession, rows: DataFrame, table_root: str, schema: T.StructType, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge rows into a stored table from which ``newest`` keeps one row per key.
 
-    The table is partitioned by month. Only months that ``readings`` touch are
+    The table is partitioned by month. Only months that ``rows`` touch are
     read and replaced; they are put together in the work folder first, as a
-    table can't be read and overwritten at once. Merging the same readings
-    again changes nothing. Returns the table.
+    table can't be read and overwritten at once. Merging the same rows again
+    changes nothing. Returns the table.
     """
-    staged = work_dir(spark, "merge")
+    staged, names = work_dir(spark, "merge"), schema.fieldNames()
     month = period_label("ts").alias("month")
-    latest_per_zone_hour(readings).select("*", month).write.parquet(f"{staged}/new")
-    merged = spark.read.parquet(f"{staged}/new")
-    stored = stored_readings(spark, table_root)
-    if stored is not None:
+    merged = keep(newest(rows).select("*", month), f"{staged}/new")
+    held = stored_months(spark, table_root, schema)
+    if held is not None:
         months = [r["month"] for r in merged.select("month").distinct().collect()]  # as many as the calendar has
-        touched = stored.where(F.col("month").isin(months)).select(*READING_COLUMNS)
-        merge_latest(touched, merged.select(*READING_COLUMNS)).select("*", month).write.parquet(f"{staged}/merged")
-        merged = spark.read.parquet(f"{staged}/merged")
+        touched = held.where(F.col("month").isin(months)).select(*names)
+        merged = keep(newest(touched.unionByName(merged.select(*names))).select("*", month), f"{staged}/merged")
     writer = merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("month").parquet(table_root)
     discard(spark, staged)
-    return stored_readings(spark, table_root).select(*READING_COLUMNS)
+    return merge_result(spark, table_root, schema)
+
+
+def merge_result(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
+    """The rows of a merged table; none before the first merge."""
+    held = stored_months(spark, table_root, schema)
+    return spark.createDataFrame([], schema) if held is None else held.select(*schema.fieldNames())
+
+
+def merge_snapshots(spark: SparkSession, readings: DataFrame, table_root: str) -> DataFrame:
+    """Merge readings of any number of snapshots into a stored table of one row per zone-hour."""
+    return merge_months(spark, readings.select(*READING_COLUMNS), table_root, READINGS_WITH_SOURCE, latest_per_zone_hour)

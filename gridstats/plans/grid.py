@@ -84,6 +84,33 @@ def monthly_means_sql(
     return spark.sql(f"SELECT date, carbon_intensity, cfe FROM {base} ORDER BY date")
 
 
+#: The rankings that SQL statements can call, with their measure and direction.
+RANKING_FUNCTIONS = {
+    "carbon_top": ("carbon_intensity", "DESC"),
+    "carbon_bottom": ("carbon_intensity", "ASC"),
+    "cfe_top": ("cfe", "DESC"),
+    "cfe_bottom": ("cfe", "ASC"),
+}
+
+
+def register_rankings(spark: SparkSession, tables_dir: str, view: str = READINGS_VIEW, means: str = "monthly_means") -> None:
+    """Offer SQL the monthly means of all countries as a view, and the four rankings as table functions.
+
+    ``SELECT * FROM carbon_top('Sweden', 3)`` then gives Sweden's three months
+    of highest carbon intensity; without arguments it is Italy's five.
+    """
+    readings_table(spark, tables_dir).createOrReplaceTempView(view)
+    spark.sql(load_sql("gridstats.plans", "monthly_means_all").format(view=view, means=means))
+    for name, (measure, direction) in RANKING_FUNCTIONS.items():
+        spark.sql(load_sql("gridstats.plans", "monthly_ranking_function").format(name=name, measure=measure, direction=direction, means=means))
+
+
+def monthly_rankings_sql(spark: SparkSession, tables_dir: str, country: str = "Italy", k: int = 5) -> DataFrame:
+    """The four monthly rankings of one country, called from one SQL statement."""
+    register_rankings(spark, tables_dir)
+    return spark.sql(load_sql("gridstats.plans", "monthly_rankings"), {"country": country, "k": k})
+
+
 def yearly_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None, sender=None) -> DataFrame:
     """``query_1`` points of the yearly report, given to ``sender`` in batches or written as line protocol."""
     pts = computed(P.yearly_points(S.yearly_stats(readings_table(spark, tables_dir))))

@@ -35,6 +35,19 @@ READING_COLUMNS = [f.name for f in READINGS_WITH_SOURCE.fields]
 #: The four measures of a reading.
 MEASURES = ["carbon_direct", "carbon_lifecycle", "cfe_pct", "renewable_pct"]
 
+#: Hourly readings as messages of a live feed.
+LIVE_READINGS = T.StructType(
+    [
+        T.StructField("message_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("zone_id", T.StringType()),
+        T.StructField("carbon_direct", T.DoubleType()),
+        T.StructField("cfe_pct", T.DoubleType()),
+    ]
+)
+
 #: One timed benchmark run.
 TIMINGS = T.StructType(
     [

@@ -8,7 +8,7 @@ from importlib import resources
 
 import duckdb
 
-TABLES = ("grid_readings", "raw_csv_lines", "run_timings", "point_lines", "run_plan")
+TABLES = ("grid_readings", "raw_csv_lines", "run_timings", "point_lines", "run_plan", "live_readings")
 
 
 def load_sql(package: str, name: str) -> str:
