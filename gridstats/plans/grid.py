@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import deliveries, forecast
+from ..operators import deliveries, duration_curve, forecast, live
 from ..operators import points as P
 from ..operators import quality as Q
 from ..operators import ranking as R
@@ -20,7 +20,7 @@ from ..operators import stats as S
 from ..session import stored, work_dir
 from ..sources.points import deliver
 from ..sources.readings import read_readings, write_csv, write_readings
-from ._common import RunClock, append_timing, computed, load_sql, output_dir, readings_table
+from ._common import RunClock, append_timing, computed, load_sql, output_dir, readings_table, table
 
 READINGS_VIEW = "readings"
 
@@ -347,3 +347,13 @@ def load_new_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | Non
     root = f"{output_dir(spark, 'load_new_deliveries', out_dir)}/store"
     deliveries.load_deliveries(readings_table(spark, tables_dir), root)
     return deliveries.delivery_report(spark, root)
+
+
+def carbon_duration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All hours of each country from dirtiest to cleanest."""
+    hours = duration_curve.measured_hours(readings_table(spark, tables_dir))
+    return duration_curve.ranked_hours(hours, work_dir(spark, "duration-curve"))
+
+
+def live_feed_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return live.live_feed_accuracy(table(spark, tables_dir, "live_readings"), readings_table(spark, tables_dir))
