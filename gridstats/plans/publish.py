@@ -11,7 +11,8 @@ from ..operators import points as P
 from ..operators import ranking as R
 from ..operators import stats as S
 from ..sources import raw as W
-from ..sources.points import deliver, parse_point_lines
+from ..sources.linestore import commit_lines, stored_lines
+from ..sources.points import parse_point_lines, send_lines
 from ..sources.readings import write_csv, write_readings
 from ._common import RunClock, computed, output_dir, table
 
@@ -28,7 +29,8 @@ def publish_results(
 
     ``sender`` gets batches of line-protocol text, and ``stored`` returns the
     lines that the store then holds, as a ``line`` column. Without them the
-    store is a folder of text files below ``out_dir``, replaced by each run.
+    store is a folder below ``out_dir`` that takes the lines of a run all at
+    once, in place of those of the run before.
     Returns the result points in the store, one row per field; the two timing
     points are sent too but not returned.
     """
@@ -50,9 +52,12 @@ def publish_results(
 
     runs = first.timing_row(spark, "t_q1").unionByName(second.timing_row(spark, "t_q2"))
     points = P.yearly_points(yearly).unionByName(P.monthly_points(monthly)).unionByName(P.timing_points(runs))
-    deliver(P.line_protocol(points), f"{out}/points", sender)
+    if sender:
+        send_lines(P.line_protocol(points), sender)
+    else:
+        commit_lines(P.line_protocol(points), f"{out}/points", "results")
 
-    lines = stored(spark) if stored else spark.read.text(f"{out}/points").withColumnRenamed("value", "line")
+    lines = stored(spark) if stored else stored_lines(spark, f"{out}/points")
     held = P.dedupe_points(parse_point_lines(lines.select(F.lit(0).alias("batch_id"), F.lit(0).alias("line_no"), "line")))
     results = held.where(F.col("measurement").isin("query_1", "query_2"))
     return results.select("measurement", "time", P.tag("country").alias("country"), "field", "value")
