@@ -27,7 +27,7 @@ SHINGLE_BYTES = 5
 REMEMBERED = 200_000
 
 #: Shingles that at most so many of the documents in question have count as rare.
-RARE = 64
+RARE = 256
 
 SKETCHES = "doc_id long, n_shingles long, same long, same2 long, first array<long>, second array<int>"
 
@@ -203,9 +203,13 @@ def _across(keys: DataFrame, roots: DataFrame, minima: DataFrame, sets: DataFram
     # Without `spare` + 1 of its shingles, what is left of a set is too small to be shared.
     spare = F.floor(F.col("size") * (100 - percent) / 100)
     order = Window.partitionBy("node").orderBy("n", "code")
-    first = rare.withColumn("at", F.row_number().over(order)).where((F.col("at") <= spare + 1) & (F.col("n") > 1)).join(nodes, "node").select("node", "root", "code")
+    first = rare.withColumn("at", F.row_number().over(order)).where((F.col("at") <= spare + 1) & (F.col("n") > 1)).join(nodes, "node")
+    first = first.select("node", "root", "code", "size", (F.col("size") - F.col("at") + 1).alias("left"))
     x, y = first.alias("x"), first.alias("y")
-    by_shingle = x.join(y, (F.col("x.code") == F.col("y.code")) & (F.col("x.node") > F.col("y.node")) & (F.col("x.root") != F.col("y.root")))
+    # From the first shared shingle on, both sets need enough others.
+    left = F.least("x.left", "y.left")
+    reach = 100 * left >= percent * (F.col("x.size") + F.col("y.size") - left)
+    by_shingle = x.join(y, (F.col("x.code") == F.col("y.code")) & (F.col("x.node") > F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & reach)
 
     sizes = codes.groupBy("node").agg(F.max("size").alias("size"))
     common = sizes.join(rare.groupBy("node").agg(F.count("*").alias("rare")), "node", "left").select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common"))
