@@ -9,6 +9,7 @@ fresh folder of the session's shared checkpoint area when none is given.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import deliveries, duration_curve, forecast, live
@@ -17,6 +18,7 @@ from ..operators import quality as Q
 from ..operators import ranking as R
 from ..operators import series as H
 from ..operators import stats as S
+from ..operators import typical_days as days
 from ..session import stored, work_dir
 from ..sources.points import deliver
 from ..sources.readings import read_readings, write_csv, write_readings
@@ -299,6 +301,18 @@ def carbon_forecast(spark: SparkSession, tables_dir: str, cutoff: str = "2024-12
     return forecast.carbon_forecast(readings, stored(forecast.zone_curves(readings, cutoff), work_dir(spark, "zone-curves")), cutoff)
 
 
+def typical_days(spark: SparkSession, tables_dir: str, k: int = 6, out_dir: str | None = None) -> DataFrame:
+    """All complete days of all zones in ``k`` groups by the shape of their carbon intensity.
+
+    The groups' mean profiles are saved as ``centres`` in the output folder,
+    so that later days can be assigned to them.
+    """
+    profiles = stored(days.day_profiles(readings_table(spark, tables_dir)), work_dir(spark, "day-profiles"))
+    centres, groups = days.typical_profiles(profiles, k)
+    days.centre_table(profiles, groups).coalesce(1).write.mode("overwrite").parquet(f"{output_dir(spark, 'typical_days', out_dir)}/centres")
+    return days.assigned(profiles, centres, np.array([g["mean"] for g in groups]))
+
+
 def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.snapshot_revisions(readings_table(spark, tables_dir))
 
