@@ -20,6 +20,7 @@ from ..operators import series as H
 from ..operators import stats as S
 from ..operators import typical_days as days
 from ..session import stored, work_dir
+from ..sources.clustered import ROWS_PER_FILE, read_clustered, write_clustered
 from ..sources.points import deliver
 from ..sources.readings import read_readings, write_csv, write_readings
 from ._common import RunClock, append_timing, computed, load_sql, output_dir, readings_table, table
@@ -350,6 +351,14 @@ def convert_readings_avro(spark: SparkSession, tables_dir: str, out_dir: str | N
     return convert_readings(spark, tables_dir, "avro", out_dir)
 
 
+def cluster_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rewrite the readings so that each file holds few zones over a short time, and read the copy back.
+
+    ``read_clustered`` then answers questions on a zone or a period from a few files.
+    """
+    out = f"{output_dir(spark, 'cluster_readings', out_dir)}/grid_readings.clustered"
+    write_clustered(readings_table(spark, tables_dir), out, rows_per_file)
+    return read_clustered(spark, out)
 
 def load_new_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the files of all deliveries that the store in ``out_dir`` doesn't have yet.
