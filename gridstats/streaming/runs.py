@@ -9,7 +9,7 @@ from ..operators import points as P
 from ..operators.reports import report_specs
 from ..schema import TIMINGS
 from ..sources.points import send_lines
-from .sinks import landed, latest_rows, read_batches, run_to_completion, write_batch
+from .sinks import current_table, landed, read_batches, run_to_completion, update_table, write_batch
 
 
 def read_runs_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,11 +22,11 @@ def run_timing_reports(spark: SparkSession, landing_dir: str, out_dir: str, file
 
     Repeated writes of a run are dropped with streaming deduplication over
     all columns; the per-group running mean, deviation and count live in the
-    state store and each batch emits the groups it changed. After every batch
-    the ranked report table is rebuilt from the latest group rows, which are
-    few (one per measurement, API and year).
+    state store and each batch emits the groups it changed. Every batch puts
+    those into the stored group rows, which are few (one per measurement, API
+    and year), and ranks them anew.
     """
-    changes = f"{out_dir}/report_changes"
+    stored_groups = f"{out_dir}/report_groups"
     report = f"{out_dir}/report_api"
     spec = report_specs()["report_api"]
     runs = read_runs_stream(spark, landing_dir, files_per_batch)
@@ -37,19 +37,16 @@ def run_timing_reports(spark: SparkSession, landing_dir: str, out_dir: str, file
         F.count("query_duration").alias("count"),
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes, batch_id)
-        current = latest_rows(read_batches(batch.sparkSession, changes), ["measurement", "api", "year"])
+    def ranked(current: DataFrame) -> DataFrame:
         w = Window.partitionBy("measurement", "year").orderBy(F.col("mean").asc(), F.col("api").asc_nulls_first())
-        ranked = current.withColumn("position", F.row_number().over(w).cast("int"))
-        ranked.write.mode("overwrite").parquet(f"{report}/v={batch_id}")
+        return current.withColumn("position", F.row_number().over(w).cast("int"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        current = update_table(batch, stored_groups, batch_id, ["measurement", "api", "year"])
+        ranked(current).write.mode("overwrite").parquet(f"{report}/v={batch_id}")
 
     run_to_completion(groups.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/_checkpoint_report")
-    current = latest_rows(read_batches(spark, changes), ["measurement", "api", "year"])
-    w = Window.partitionBy("measurement", "year").orderBy(F.col("mean").asc(), F.col("api").asc_nulls_first())
-    return current.select(
-        "measurement", "api", "year", "mean", "stddev", "count", F.row_number().over(w).cast("int").alias("position")
-    )
+    return ranked(current_table(spark, stored_groups)).select("measurement", "api", "year", "mean", "stddev", "count", "position")
 
 
 def run_points_export(
