@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -39,12 +40,15 @@ def split_head(content: bytes) -> tuple[bytes, bytes]:
 
 
 def read_arc(data: bytes) -> Iterator[ArcRecord]:
-    """Records of one archive, without its version block.
+    """Records of one archive, plain or gzip-compressed, without its version block.
 
     The header line is split from the right, so that a URL may hold spaces.
     A record that is cut off, or has a header that doesn't fit the version,
-    ends the archive with an error. An empty archive has no records.
+    ends the archive with an error. An empty archive has no records. Offsets
+    count uncompressed bytes.
     """
+    if data.startswith(b"\x1f\x8b"):
+        data = gzip.decompress(data)
     at, fields = 0, None
     while at < len(data):
         if data[at : at + 1] in b"\r\n":

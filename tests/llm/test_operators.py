@@ -1,6 +1,7 @@
 """Each operator against a brute-force version or a round trip, on small rows made up for the tests."""
 
 import glob
+import gzip
 import hashlib
 import io
 import os
@@ -279,6 +280,12 @@ def test_damaged_payload_is_an_error(spark, tmp_path):
         warc.read_warc(spark.createDataFrame([("a.warc",)], "name string"), str(tmp_path), "X-Number").collect()
 
 
+def test_compressed_archive_reads_like_a_plain_one():
+    plain = arc(1, (1, b"payload"), (2, b""))
+    at = plain.index(b"http://")
+    assert list(read_arc(gzip.compress(plain[:at]) + gzip.compress(plain[at:]))) == list(read_arc(plain))
+
+
 def test_cut_off_archive_is_an_error():
     with pytest.raises(ValueError):
         list(read_arc(arc(1, (1, b"payload"))[:-4]))
