@@ -8,6 +8,7 @@ from .calendar import (
     hours_in_year,
     month_label,
     ntz_epoch,
+    past_hour,
     period_label,
     period_start,
     year_label,
@@ -15,19 +16,21 @@ from .calendar import (
     year_start,
 )
 from .codes import COUNTRY_CODES, country_code
-from .text import parse_measure, run_duration, snapshot_of, split_field
+from .text import fingerprint, parse_measure, run_duration, snapshot_of, split_field
 
 __all__ = [
     "COUNTRY_CODES",
     "add_hours",
     "country_code",
     "epoch_micros",
+    "fingerprint",
     "from_epoch_micros",
     "hours_between",
     "hours_in_year",
     "month_label",
     "ntz_epoch",
     "parse_measure",
+    "past_hour",
     "period_label",
     "period_start",
     "run_duration",

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ._col import ColumnOrName, col
 
+HOUR_MICROS = 3_600_000_000
+
 
 def ntz_epoch() -> Column:
     """1970-01-01 00:00 as a timestamp without time zone; the origin for epoch arithmetic."""
@@ -70,6 +72,11 @@ def from_epoch_micros(micros: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", col(micros), ntz_epoch())
 
 
+def past_hour(ts: ColumnOrName) -> Column:
+    """Microseconds of a timestamp after its last whole hour."""
+    return F.pmod(epoch_micros(ts), F.lit(HOUR_MICROS))
+
+
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole hours from ``start`` to ``end``."""
     return F.timestamp_diff("HOUR", col(start), col(end))

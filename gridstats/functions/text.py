@@ -30,5 +30,11 @@ def snapshot_of(source_file: ColumnOrName) -> Column:
     return F.when(col(source_file).contains("snapshots/") & col(source_file).rlike(r"snapshots/[^/]*/"), s)
 
 
+def fingerprint(*columns: ColumnOrName) -> Column:
+    """A 64-bit number that stands for the values of several columns; a NULL differs from every value."""
+    values = [col(c) for c in columns]
+    return F.xxhash64(*values, *[c.isNull() for c in values])
+
+
 def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\-" else ch for ch in sep)

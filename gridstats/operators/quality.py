@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import add_hours, hours_between, hours_in_year, period_label, snapshot_of
+from ..functions import add_hours, hours_between, hours_in_year, past_hour, period_label, snapshot_of
 from ..schema import MEASURES, READING_COLUMNS, READINGS_WITH_SOURCE
 from ..session import discard, work_dir
 from ..session import stored as keep
@@ -96,18 +96,23 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
 def zone_hour_coverage(readings: DataFrame) -> DataFrame:
     """Distinct hours present per zone and year against the hours of the year.
 
-    Rows are first reduced to one per zone-hour; a zone-year then has at most
-    8,784 of them, whatever the number of deliveries.
+    Rows are first reduced to one per zone and day, which marks the hours it
+    has as bits. Times off the full hour are marked apart, by how far off they are.
     """
+    bit = F.call_function("shiftleft", F.lit(1), F.coalesce(F.hour("ts"), F.lit(0)))
     # The minimum of a text can't be hash-aggregated, so the rows are first reduced with the country as a key.
-    named = readings.groupBy("zone_id", "ts", "country").agg(F.count(F.lit(1)).alias("n"))
-    hours = named.groupBy("zone_id", "ts").agg(F.sum("n").alias("n"), F.min("country").alias("country"))
-    per_year = hours.groupBy("zone_id", F.year("ts").alias("year")).agg(
+    named = readings.groupBy("zone_id", "country", F.to_date("ts").alias("day"), past_hour("ts").alias("past_hour")).agg(
+        F.bit_or(bit).alias("hours"), F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
+    days = named.groupBy("zone_id", "day", "past_hour").agg(
+        F.bit_or("hours").alias("hours"), F.sum("n").alias("n"), F.min("country").alias("country"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    per_year = days.groupBy("zone_id", F.year("day").alias("year")).agg(
         F.min("country").alias("year_country"),
         F.sum("n").alias("rows"),
-        F.count(F.lit(1)).alias("hours_present"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+        F.sum(F.bit_count("hours")).alias("hours_present"),
+        F.min("first").alias("first_ts"),
+        F.max("last").alias("last_ts"),
     )
     zone_country = F.min("year_country").over(Window.partitionBy("zone_id"))
     span = hours_between("first_ts", "last_ts") + 1

@@ -2,6 +2,7 @@
 
 import pytest
 
+from gridstats.operators import quality as Q
 from gridstats.operators import ranking as R
 from gridstats.operators import stats as S
 from gridstats.plans import grid, points, raw, runs
@@ -40,6 +41,11 @@ def test_group_top_k_limits_before_the_shuffle(readings):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_coverage_moves_days_instead_of_hours(readings):
+    moved = [line for line in plan_text(Q.zone_hour_coverage(readings)).splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("ts#" in line for line in moved)
+
+
 def test_no_python_evaluation_in_any_batch_job(spark, data_root):
     tables = f"{data_root}/sf0.001"
     jobs = [
