@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import add_hours, hours_between, hours_in_year, past_hour, period_label, snapshot_of
+from ..functions import add_hours, fingerprint, hours_between, hours_in_year, past_hour, period_label, snapshot_of
 from ..schema import MEASURES, READING_COLUMNS, READINGS_WITH_SOURCE
 from ..session import discard, work_dir
 from ..session import stored as keep
@@ -71,25 +71,20 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     ``snapshots`` distinct snapshot dates, and ``conflicting`` whether the
     versions differ in a measure or the estimated flag.
     """
-    cols = READING_COLUMNS
-    values = F.struct(*MEASURES, "is_estimated")
-    distinct_rows = readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).select(
-        "zone_id", "ts", "n", snapshot_of("source_file").alias("snapshot"), values.alias("v")
+    values = [*MEASURES, "is_estimated"]
+    texts = [c for c in READING_COLUMNS if c not in ("zone_id", "ts", *values)]
+    # Whole rows only tell versions apart, so numbers that stand for them are moved in their place.
+    rows = readings.select("zone_id", "ts", snapshot_of("source_file").alias("snapshot"), fingerprint(*values).alias("values"), fingerprint(*texts).alias("texts"))
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n")).repartition("zone_id", "ts")
+    ends = F.min("least").alias("least"), F.max("greatest").alias("greatest")
+    per_snapshot = distinct_rows.withColumns({"least": F.col("values"), "greatest": F.col("values")}).groupBy("zone_id", "ts", "snapshot").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions"), *ends
     )
-    per_hour = distinct_rows.groupBy("zone_id", "ts").agg(
-        F.sum("n").alias("rows"),
-        F.count(F.lit(1)).alias("versions"),
-        F.size(F.collect_set("snapshot")).cast("bigint").alias("snapshots"),
-        F.min("v").alias("v_min"),
-        F.max("v").alias("v_max"),
+    per_hour = per_snapshot.groupBy("zone_id", "ts").agg(
+        F.sum("n").alias("rows"), F.sum("versions").alias("versions"), F.count("snapshot").alias("snapshots"), *ends
     )
     return per_hour.where(F.col("rows") > 1).select(
-        "zone_id",
-        "ts",
-        "rows",
-        "versions",
-        "snapshots",
-        ((F.col("versions") > 1) & ~F.col("v_min").eqNullSafe(F.col("v_max"))).alias("conflicting"),
+        "zone_id", "ts", "rows", "versions", "snapshots", (F.col("least") != F.col("greatest")).alias("conflicting")
     )
 
 

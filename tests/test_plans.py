@@ -46,6 +46,11 @@ def test_coverage_moves_days_instead_of_hours(readings):
     assert moved and not any("ts#" in line for line in moved)
 
 
+def test_duplicates_move_no_texts_but_the_zone_and_snapshot(readings):
+    moved = [line for line in plan_text(Q.duplicate_readings(readings)).splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any(name in line for line in moved for name in ("zone_name#", "data_source#", "source_file#"))
+
+
 def test_no_python_evaluation_in_any_batch_job(spark, data_root):
     tables = f"{data_root}/sf0.001"
     jobs = [
