@@ -10,7 +10,7 @@ many times therefore never brings its raw rows to a single task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
@@ -206,8 +206,8 @@ def estimated_share(readings: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- latest version per zone-hour
 
 
-def latest_per_zone_hour(readings: DataFrame) -> DataFrame:
-    """One whole row per (zone_id, ts): a row of the latest snapshot.
+def latest_per_zone_hour(readings: DataFrame, keys: Sequence[str] = ("zone_id", "ts")) -> DataFrame:
+    """One whole row per zone-hour, or per value of ``keys``, which include it: a row of the latest snapshot.
 
     ``max(struct(snapshot, ...all columns))`` is a partial aggregate, so the
     choice is made per task before the shuffle and again after it; among
@@ -215,8 +215,7 @@ def latest_per_zone_hour(readings: DataFrame) -> DataFrame:
     """
     others = [c for c in READING_COLUMNS if c not in ("zone_id", "ts")]
     best = F.max(F.struct(snapshot_of("source_file").alias("_snapshot"), *others)).alias("best")
-    picked = readings.groupBy("zone_id", "ts").agg(best)
-    return picked.select(*[F.col(c) if c in ("zone_id", "ts") else F.col(f"best.{c}").alias(c) for c in READING_COLUMNS])
+    return readings.groupBy(*keys).agg(best).select(*keys, *[f"best.{c}" for c in others])
 
 
 def stored_months(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame | None:
@@ -229,24 +228,33 @@ def stored_months(spark: SparkSession, table_root: str, schema: T.StructType) ->
         return None
 
 
-def merge_months(spark: SparkSession, rows: DataFrame, table_root: str, schema: T.StructType, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge rows into a stored table from which ``newest`` keeps one row per key.
+def merge_months(spark: SparkSession, rows: DataFrame, table_root: str, schema: T.StructType, newest: Callable[..., DataFrame]) -> DataFrame:
+    """Merge rows into a stored table from which ``newest`` keeps one row per zone and time.
 
     The table is partitioned by month. Only months that ``rows`` touch are
-    read and replaced; they are put together in the work folder first, as a
-    table can't be read and overwritten at once. Merging the same rows again
-    changes nothing. Returns the table.
+    read and replaced; with those, the result is put together in the work
+    folder first, as a table can't be read and overwritten at once. Merging the
+    same rows again changes nothing. Returns the table.
+
+    ``newest(rows, keys)`` keeps one row per value of ``keys``: zone, time and columns more.
     """
     staged, names = work_dir(spark, "merge"), schema.fieldNames()
-    month = period_label("ts").alias("month")
-    merged = keep(newest(rows).select("*", month), f"{staged}/new")
+    # Never null, so that rows sorted by month needn't be sorted again for the write.
+    month = F.coalesce(period_label("ts"), F.lit("")).alias("month")
+    # Comparing rows takes sorting them. They are dealt out first, so that no task sorts a whole input split;
+    # a zone-hour's rows from different splits don't meet until one of each is left, however many there are.
+    dealt = rows.select("*", month, F.spark_partition_id().alias("split")).repartition("month", "zone_id", "split")
+    merged = keep(newest(dealt, ("month", "zone_id", "ts", "split")).select(*names), f"{staged}/new")
     held = stored_months(spark, table_root, schema)
     if held is not None:
-        months = [r["month"] for r in merged.select("month").distinct().collect()]  # as many as the calendar has
-        touched = held.where(F.col("month").isin(months)).select(*names)
-        merged = keep(newest(touched.unionByName(merged.select(*names))).select("*", month), f"{staged}/merged")
-    writer = merged.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("month").parquet(table_root)
+        months = [r["month"] for r in merged.select(month).distinct().collect()]  # as many as the calendar has
+        merged = held.where(F.col("month").isin(months)).select(*names).unionByName(merged)
+    # In order of months, a task has few of them to write.
+    ordered = merged.select("*", month).repartitionByRange("month", "zone_id")
+    merged = newest(ordered, ("month", "zone_id", "ts")).select(*names, "month")
+    if held is not None:
+        merged = keep(merged, f"{staged}/merged").hint("rebalance", "month")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_root)
     discard(spark, staged)
     return merge_result(spark, table_root, schema)
 

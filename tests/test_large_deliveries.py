@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from gridstats.operators import quality
 from gridstats.schema import READING_COLUMNS, READINGS_WITH_SOURCE
 from gridstats.streaming.readings import run_late_readings
 
@@ -13,6 +14,24 @@ def readings(spark, *rows):
     return spark.createDataFrame([tuple(r[c] for c in READINGS_WITH_SOURCE.fieldNames()) for r in full], READINGS_WITH_SOURCE)
 
 
+def test_a_large_split_is_dealt_out_before_its_rows_are_compared(spark, tmp_out):
+    rows = [(datetime(2024, month, 1, hour), float(day), f"2025-01-0{day}") for month in range(1, 13) for hour in range(24) for day in (2, 1)]
+    parts = []
+
+    def newest(found, *keys):
+        parts.append(found.rdd.getNumPartitions())
+        return quality.latest_per_zone_hour(found, *keys)
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for _ in range(2):
+            table = quality.merge_months(spark, readings(spark, *rows).coalesce(1), f"{tmp_out}/t", READINGS_WITH_SOURCE, newest)
+            assert sorted((r.ts, r.carbon_direct) for r in table.collect()) == sorted((ts, 2.0) for ts, day, _ in rows if day == 2)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert min(parts) > 1
+
+
 def test_late_rows_are_found_without_keeping_a_delivery_in_memory(spark, tmp_out, monkeypatch):
     def persist(*_):
         raise AssertionError("a delivery may be larger than the memory")
