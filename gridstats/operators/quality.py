@@ -228,32 +228,39 @@ def stored_months(spark: SparkSession, table_root: str, schema: T.StructType) ->
         return None
 
 
+#: A task that compares rows, which takes sorting them, is dealt about so many.
+ROWS_PER_TASK = 1_000_000
+
+
+def _tasks(rows: DataFrame) -> int:
+    """How many tasks to deal ``rows`` out to: as many as run at once, and more for many rows."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+
+
 def merge_months(spark: SparkSession, rows: DataFrame, table_root: str, schema: T.StructType, newest: Callable[..., DataFrame]) -> DataFrame:
     """Merge rows into a stored table from which ``newest`` keeps one row per zone and time.
 
     The table is partitioned by month. Only months that ``rows`` touch are
-    read and replaced; with those, the result is put together in the work
-    folder first, as a table can't be read and overwritten at once. Merging the
-    same rows again changes nothing. Returns the table.
+    read and replaced. Merging the same rows again changes nothing. What a task
+    holds doesn't grow with the rows or the table. Returns the table.
 
     ``newest(rows, keys)`` keeps one row per value of ``keys``: zone, time and columns more.
     """
     staged, names = work_dir(spark, "merge"), schema.fieldNames()
     # Never null, so that rows sorted by month needn't be sorted again for the write.
     month = F.coalesce(period_label("ts"), F.lit("")).alias("month")
-    # Comparing rows takes sorting them. They are dealt out first, so that no task sorts a whole input split;
-    # a zone-hour's rows from different splits don't meet until one of each is left, however many there are.
-    dealt = rows.select("*", month, F.spark_partition_id().alias("split")).repartition("month", "zone_id", "split")
+    # Rows are dealt out by their number, as their size in a shuffle, compressed, says little of the memory they take.
+    # A zone-hour's rows from different splits don't meet until one of each is left, however many there are.
+    dealt = rows.select("*", month, F.spark_partition_id().alias("split")).repartition(_tasks(rows), "month", "zone_id", "split")
     merged = keep(newest(dealt, ("month", "zone_id", "ts", "split")).select(*names), f"{staged}/new")
     held = stored_months(spark, table_root, schema)
     if held is not None:
         months = [r["month"] for r in merged.select(month).distinct().collect()]  # as many as the calendar has
         merged = held.where(F.col("month").isin(months)).select(*names).unionByName(merged)
     # In order of months, a task has few of them to write.
-    ordered = merged.select("*", month).repartitionByRange("month", "zone_id")
+    ordered = merged.select("*", month).repartitionByRange(_tasks(merged), "month", "zone_id")
     merged = newest(ordered, ("month", "zone_id", "ts")).select(*names, "month")
-    if held is not None:
-        merged = keep(merged, f"{staged}/merged").hint("rebalance", "month")
+    # Months are replaced one by one after all rows are written, so the table can be read until then.
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_root)
     discard(spark, staged)
     return merge_result(spark, table_root, schema)

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from gridstats.operators import quality
 from gridstats.schema import READING_COLUMNS, READINGS_WITH_SOURCE
 from gridstats.streaming.readings import run_late_readings
@@ -32,6 +34,22 @@ def test_a_large_split_is_dealt_out_before_its_rows_are_compared(spark, tmp_out)
     assert min(parts) > 1
 
 
+def test_a_task_compares_a_bounded_number_of_rows(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    times = [datetime(year, month, 1, hour) for year in (2021, 2022, 2023, 2024) for month in range(1, 13) for hour in range(24)]
+    most = []
+
+    def newest(found, *keys):
+        most.append(found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return quality.latest_per_zone_hour(found, *keys)
+
+    for day in (2, 1, 3):
+        rows = readings(spark, *[(ts, float(day), f"2025-01-0{day}") for ts in times]).coalesce(1)
+        table = quality.merge_months(spark, rows, f"{tmp_out}/t", READINGS_WITH_SOURCE, newest)
+        assert sorted((r.ts, r.carbon_direct) for r in table.collect()) == [(ts, float(max(day, 2))) for ts in times]
+    assert max(most) <= 300
+
+
 def test_late_rows_are_found_without_keeping_a_delivery_in_memory(spark, tmp_out, monkeypatch):
     def persist(*_):
         raise AssertionError("a delivery may be larger than the memory")
